@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
+
+Each statement reads the tables as views named after them.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
