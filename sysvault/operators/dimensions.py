@@ -89,7 +89,5 @@ def check_references(facts: DataFrame, dims: dict[str, DataFrame], ledger: DataF
             F.count_if(F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull()).alias(f"orph_{col}"),
         ]
     wide = out.agg(*aggs)
-    names = {"id_file": "import_ledger", "id_facility": "dim_facility", "id_severity": "dim_severity",
-             "id_host": "dim_host", "id_payload_type": "dim_payload_type", "id_app": "dim_app"}
-    stack = ", ".join(f"'{c} -> {names[c]}', rows_{c}, orph_{c}" for c, _ in targets)
+    stack = ", ".join(f"'{c}', rows_{c}, orph_{c}" for c, _ in targets)
     return wide.selectExpr(f"stack({len(targets)}, {stack}) as (reference, rows, orphans)")

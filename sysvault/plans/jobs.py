@@ -34,7 +34,8 @@ from ..operators.reports import (
 )
 from ..operators.retention import cutoff_value, distinct_days, retention_cutoff
 from ..plans.choose import candidate_files, choose_files
-from ..plans.importer import added_rows, import_batch, oldest_kept_day, sequential_import
+from ..plans.importer import added_rows, import_batch, oldest_kept_day
+from ..plans.sequential import sequential_counts
 from ..plans.staging import batch_rows, repaired_rows, staged_rows, timed_rows
 from ..plans.warehouse import Warehouse
 from ..session import fresh_dir, materialize, spread
@@ -495,10 +496,9 @@ def cold_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
 def sequential_batch_import_job(spark: SparkSession, folder: str) -> DataFrame:
     """Import the backlog one collector day at a time, oldest first; the resulting daily counts."""
     t = Tables(spark, folder)
-    wh = _store(spark, t)
-    sequential_import(wh, t.log_files, t.log_lines, OPTIONS)
-    v = stats_view(wh.table("counts"), wh.dims()["host"], wh.dims()["app"])
-    return v.groupBy("date", "host", "app").agg(F.sum("msg_count").alias("msg_count"))
+    return sequential_counts(
+        t.log_files, t.log_lines, t.import_ledger, t.msg_fact, t.msg_daily, t.dim("host"), t.dim("app"), OPTIONS
+    )
 
 
 def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
