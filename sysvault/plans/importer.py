@@ -149,3 +149,10 @@ def sequential_import(wh: Warehouse, listing: DataFrame, lines: DataFrame, optio
         part = named.where(F.col("_day") == F.lit(d)).drop("_day")
         done.append(import_batch(wh, part, lines, options).batch)
     return done
+
+
+def daily_delta_rows(rows: DataFrame) -> DataFrame:
+    """Rows counted per (UTC day, host name, app name); NULL app is one group."""
+    return rows.groupBy(F.to_date("created_on").alias("day"), "host", "app").agg(
+        F.count(F.lit(1)).alias("msg_count")
+    )
