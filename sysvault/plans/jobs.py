@@ -514,3 +514,15 @@ def expire_old_days_job(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "facts")
     write_partitioned(Tables(spark, folder).msg_fact, path)
     return expire_days(spark, path, EXPIRE_DAYS)
+
+
+def stream_hourly_severity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored fact rows through the hourly severity counter; the final counts."""
+    from ..sources import storage
+    from ..streaming.ingest import read_latest_counts, stream_hourly_severity
+
+    t = Tables(spark, folder)
+    out = fresh_dir(spark, "hourly-severity")
+    storage.mkdirs(spark, out)
+    stream_hourly_severity(spark, folder, t.dim("severity"), out, fresh_dir(spark, "hourly-severity-checkpoint"))
+    return read_latest_counts(spark, out, ["hour", "severity"])

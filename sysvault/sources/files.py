@@ -67,6 +67,47 @@ def scan_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
+SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
+def plain_path(uri):
+    """The path of a scan's file URI: scheme and authority removed, %-escapes decoded.
+
+    The scan leaves `+` unescaped, so it is protected before decoding.
+    """
+    p = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    return F.regexp_replace(p, SCHEME, "")
+
+
+def scan_folder(spark: SparkSession, folder: str, pattern: str = "syslog_*") -> DataFrame:
+    """Text scan of every file under folder (recursively) whose name matches pattern.
+
+    The name filter is applied while listing, so other files are never opened.
+    file_path is the plain path; block_start and seq restore line order.
+    """
+    df = (
+        spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern).schema("value string").load(folder)
+    )
+    return df.select(
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_listed_lines(spark: SparkSession, folder: str, listing: DataFrame, pattern: str = "syslog_*") -> DataFrame:
+    """(file_path, line_no, line) of the files under folder that the listing takes.
+
+    listing holds plain paths (as `plain_path` gives them). No path list passes
+    through the driver: the scan is filtered by a semi-join on the path, then
+    numbered per file.
+    """
+    raw = scan_folder(spark, folder, pattern).join(listing.select("file_path"), "file_path", "left_semi")
+    return number_lines(raw)
+
+
 def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """One row per text line of the files: (file_path, line_no, line).
 
