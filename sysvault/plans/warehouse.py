@@ -81,13 +81,22 @@ class Warehouse:
         return sorted({d for d, _ in self.live_parts(b)})
 
     def parts_filter(self, parts: list[tuple]) -> Column:
+        """A predicate on the partition columns only, so the scan prunes the other folders.
+
+        Days with the same set of batches share one `day IN (..) AND batch IN (..)`
+        term, so the predicate stays short however many days are live.
+        """
         by_day: dict = {}
         for d, b in parts:
-            by_day.setdefault(d, set()).add(b)
-        cond = F.lit(False)
-        for d, bs in sorted(by_day.items()):
-            cond = cond | ((F.col("day") == F.lit(d)) & F.col("batch").isin(sorted(bs)))
-        return cond
+            by_day.setdefault(d, set()).add(int(b))
+        by_batches: dict = {}
+        for d, bs in by_day.items():
+            by_batches.setdefault(tuple(sorted(bs)), []).append(d)
+        terms = []
+        for bs, days in sorted(by_batches.items()):
+            ds = ", ".join(f"DATE'{d.isoformat()}'" for d in sorted(days))
+            terms.append(f"(day IN ({ds}) AND batch IN ({', '.join(map(str, bs))}))")
+        return F.expr(" OR ".join(terms) or "false")
 
     def facts(self, b: int | None = None, parts: list[tuple] | None = None) -> DataFrame:
         """Live fact rows; the partition filter prunes every other folder before listing files."""
