@@ -26,13 +26,13 @@ def drop_empty_files(files: DataFrame) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str, pattern: str = "syslog_*") -> DataFrame:
-    """List the files under a folder (recursively) without reading their contents."""
+    """List the files under a folder (recursively) without reading their contents; plain paths."""
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            plain_path(F.col("_metadata.file_path")).alias("file_path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
