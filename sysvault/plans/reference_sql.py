@@ -225,6 +225,7 @@ ORACLE_SQL: dict[str, str] = {
     "host_timeline": HOST_TIMELINE,
     "severity_daily_counts": SEVERITY_DAILY_COUNTS,
     "hourly_volume_by_severity": HOURLY_VOLUME_BY_SEVERITY,
+    "stream_hourly_severity": HOURLY_VOLUME_BY_SEVERITY,
     "error_burst_minutes": ERROR_BURST_MINUTES,
     "message_templates": MESSAGE_TEMPLATES,
     "silent_hosts": SILENT_HOSTS,
