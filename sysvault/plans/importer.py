@@ -29,7 +29,7 @@ from ..operators.dimensions import encode_messages, upsert_dimensions
 from ..operators.ledger import mark_complete
 from ..plans.choose import choose_files
 from ..plans.staging import STAGED_COLUMNS, repaired_rows
-from ..plans.warehouse import Warehouse
+from ..plans.warehouse import META_SCHEMA, Warehouse
 
 
 @dataclass
@@ -47,12 +47,16 @@ def oldest_kept_day(days: list, max_days: int):
     return d[:max_days][-1] if d else None
 
 
-def _discard(wh: Warehouse, ledger: DataFrame, parts: list[tuple]) -> tuple[DataFrame, list[tuple]]:
+def _discard(wh: Warehouse, ledger: DataFrame, parts: list[tuple], clean: bool = False) -> tuple[DataFrame, list[tuple]]:
     """Drop pending ledger rows; rewrite live partitions holding rows of incomplete files.
 
     The rewrite goes to a batch number of its own, so it never counts as new rows.
+    A clean store (every live fact row belongs to a complete file, as after any
+    committed import) skips the fact scan: only seeded stores need it.
     """
     complete = ledger.where(F.col("is_complete"))
+    if clean:
+        return complete, parts
     ids = complete.select(F.col("id").alias("id_file"))
     facts = wh.facts(parts=parts)
     dirty = [(r["day"], r["batch"]) for r in facts.join(ids, "id_file", "left_anti").select("day", "batch").distinct().collect()]
@@ -77,8 +81,9 @@ def import_batch(
     parts0 = wh.live_parts(prev)
     counts0 = wh.table("counts", prev)
     dims0 = wh.dims(prev)
-    max_id = wh.table("meta", prev).first()["max_fact_id"]
-    ledger, parts = _discard(wh, ledger0, parts0)
+    meta = wh.table("meta", prev).first().asDict()
+    max_id = meta["max_fact_id"]
+    ledger, parts = _discard(wh, ledger0, parts0, bool(meta.get("clean")))
     b = wh.reserve()
     chosen, registered = choose_files(listing, lines, ledger, options, now)
     chosen = wh.write_state(b, "chosen", chosen)
@@ -109,7 +114,7 @@ def import_batch(
     wh.write_state(b, "counts", merge_counts(counts0, daily_delta(written)))
     wh.write_state(b, "ledger", mark_complete(ledger, written, now))
     top = written.agg(F.max("id").alias("m")).first()["m"]
-    wh.write_state(b, "meta", spark.createDataFrame([(max(max_id or 0, top or 0),)], "max_fact_id bigint"))
+    wh.write_state(b, "meta", spark.createDataFrame([(max(max_id or 0, top or 0), True)], META_SCHEMA))
     kept_parts = sorted({p for p in parts if cutoff is None or p[0] >= cutoff} | {(d, b) for d in new_days})
     wh.write_state(b, "parts", spark.createDataFrame(kept_parts, "day date, batch int"))
     wh.commit(b)

@@ -31,6 +31,8 @@ FACT_SCHEMA = (
     "id_host int, id_payload_type int, id_app int, pid int, msg_id int, msg string, line_no bigint, "
     "day date, batch int"
 )
+# max_fact_id: the largest fact id so far; clean: every live fact row belongs to a complete ledger row.
+META_SCHEMA = "max_fact_id bigint, clean boolean"
 STATE_TABLES = ["ledger", "counts", "parts", "meta"] + [f"dim_{d}" for d in DIMENSIONS]
 
 
@@ -148,9 +150,13 @@ class Warehouse:
     @classmethod
     def create(
         cls, spark: SparkSession, root: str, ledger: DataFrame, facts: DataFrame, counts: DataFrame,
-        dims: dict[str, DataFrame],
+        dims: dict[str, DataFrame], clean: bool = False,
     ) -> "Warehouse":
-        """A new store whose batch 0 holds the given state (facts keep their day partition)."""
+        """A new store whose batch 0 holds the given state (facts keep their day partition).
+
+        clean says every given fact row belongs to a complete ledger row; when
+        False, the first import checks and clears rows of incomplete files.
+        """
         wh = cls(spark, root)
         if wh.batches():
             raise RuntimeError(f"{root} already holds a store")
@@ -170,7 +176,7 @@ class Warehouse:
             wh.write_state(b, f"dim_{d}", dims[d].select(F.col("id").cast("int"), "name"))
         wh.write_state(b, "parts", spark.createDataFrame([(d, b) for d in days], "day date, batch int"))
         top = facts.agg(F.max("id").alias("m")).first()["m"]
-        wh.write_state(b, "meta", spark.createDataFrame([(top or 0,)], "max_fact_id bigint"))
+        wh.write_state(b, "meta", spark.createDataFrame([(top or 0, clean)], META_SCHEMA))
         wh.commit(b)
         return wh
 
@@ -187,4 +193,5 @@ class Warehouse:
               "id_payload_type int, id_app int, pid int, msg_id int, msg string, day date"),
             e("id bigint, id_host int, id_app int, date date, msg_count bigint"),
             {d: e("id int, name string") for d in DIMENSIONS},
+            clean=True,
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import storage
+from ..sources.files import SCHEME, plain_path
 
 
 def qualifying_files(listing: DataFrame, ledger: DataFrame, pattern_filter) -> DataFrame:
@@ -50,12 +51,10 @@ def archive_files(spark: SparkSession, lines: DataFrame, files: DataFrame, out_r
     counted = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz").option("lineSep", "\n")
         .text(root)
-        .select(F.url_decode(F.col("_metadata.file_path")).alias("_a"))
+        .select(plain_path(F.col("_metadata.file_path")).alias("_a"))
         .groupBy("_a").agg(F.count(F.lit(1)).alias("lines"))
     )
-    counted = counted.withColumn("_a", F.regexp_replace("_a", r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/"))
-    counted = counted.withColumn("_a", F.regexp_replace("_a", "^/+", "/"))
-    base = F.regexp_replace(F.lit(root), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "/")
+    base = F.regexp_replace(F.lit(root), SCHEME, "")
     out = files.select("file_path", "size_bytes").withColumn("archive_path", F.concat("file_path", F.lit(".gz")))
-    out = out.withColumn("_a", F.regexp_replace(F.concat(base, F.col("archive_path")), "^/+", "/"))
+    out = out.withColumn("_a", F.concat(base, F.col("archive_path")))
     return out.join(counted, "_a", "left").select("file_path", "archive_path", F.coalesce("lines", F.lit(0)).alias("lines"), "size_bytes")
