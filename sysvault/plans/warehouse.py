@@ -131,8 +131,10 @@ class Warehouse:
         out.select(*FACT_COLUMNS, "day", "batch").write.mode("append").partitionBy("day", "batch").parquet(
             f"{self.root}/facts"
         )
-        for r in out.select("day").distinct().collect():
-            self.made.add(self.fact_dir(r["day"], b))
+        # The folders this write made, from the listing (re-running the plan for its days would redo the work).
+        for d in storage.children(self.spark, f"{self.root}/facts"):
+            if d.startswith("day=") and storage.exists(self.spark, f"{self.root}/facts/{d}/batch={b}"):
+                self.made.add(f"{self.root}/facts/{d}/batch={b}")
 
     def commit(self, b: int) -> None:
         storage.touch(self.spark, f"{self.state_dir(b)}/_COMMITTED")
