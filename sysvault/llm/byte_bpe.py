@@ -20,7 +20,9 @@ import base64
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BATCH_BYTES = 1 << 20
-_KNOWN_WORDS = 200_000
+_KNOWN_WORDS = 600_000
+_WIDE = re.compile(r"^ | $|\s | \s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _loaded: dict[str, tuple] = {}
 
@@ -74,23 +77,29 @@ def _load(data: bytes, key: str) -> tuple:
 
 
 class WordCache:
-    """Ids of the words met so far, as little-endian 32-bit integers; forgotten when there are too many."""
+    """Ids of the words met so far, as bytes of 32-bit integers; forgotten when there are too many."""
 
     def __init__(self, tokenizer):
         self.tokenizer, self.known = tokenizer, {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        cut = []
-        for text in texts:
-            first, *rest = _CUT.split(text)
-            cut.append([first, *[" " + w for w in rest]])
+        cut = [_words(text) for text in texts]
         if len(self.known) > _KNOWN_WORDS:
             self.known = {}
-        new = list({w for words in cut for w in words} - self.known.keys())
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
+        new = list(set(chain.from_iterable(c[1:] for c in cut)) - self.known.keys())
+        coded = self.tokenizer.encode_batch_fast([c[0] for c in cut] + [" " + w for w in new], add_special_tokens=False)
+        self.known.update((word, array("I", c.ids).tobytes()) for word, c in zip(new, coded[len(cut) :]))
+        ids = self.known.__getitem__
+        return [
+            np.frombuffer(array("I", first.ids).tobytes() + b"".join(map(ids, words[1:])), np.uint32).astype("<u4", copy=False)
+            for first, words in zip(coded, cut)
+        ]
+
+
+def _words(text: str) -> list[str]:
+    """Cut a text at its single spaces between two words; the spaces go."""
+    return _CUT.split(text) if _WIDE.search(text) else text.split(" ")
 
 
 def decode(ids: np.ndarray, table: np.ndarray) -> bytes:
