@@ -21,8 +21,8 @@ def messages_in_range(view: DataFrame, first: dt.date, last: dt.date) -> DataFra
 
 
 def search_messages(view: DataFrame, phrase: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """View rows in [start, end) whose lower-cased msg contains the phrase."""
-    return view.where(
+    """View rows in [start, end) whose lower-cased msg contains the phrase; the day filter prunes partitions."""
+    return view.where(F.col("day").between(F.lit(start.date()), F.lit(end.date()))).where(
         (F.col("created_on") >= F.lit(start).cast("timestamp_ntz"))
         & (F.col("created_on") < F.lit(end).cast("timestamp_ntz"))
         & F.lower("msg").contains(phrase.lower())

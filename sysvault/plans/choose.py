@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..config import ImportOptions
-from ..operators.ledger import register_files, select_pending, skip_imported_paths
+from ..operators.ledger import register_files, skip_imported_paths
 from ..sources.files import discover_files, drop_empty_files, fingerprint_files
 
 
@@ -22,11 +23,12 @@ def choose_files(
     """(chosen, registered): the files to load with their ledger ids, and the new pending ledger rows.
 
     Fingerprints are computed for new paths only. Per fingerprint the smallest
-    path is registered, and only a file matching a pending ledger row by
-    fingerprint and path loads, so renamed copies of finished files and
-    duplicates within the batch load nothing.
+    path is registered, and only that very path loads. So renamed copies of
+    finished files and duplicates within the batch load nothing, even when two
+    paths differ in letter case alone.
     """
     hashed = fingerprint_files(candidate_files(listing, ledger, options), lines, options.prefix_bytes)
     registered = register_files(ledger, hashed, now)
-    chosen = select_pending(hashed, ledger.unionByName(registered))
+    new = registered.select("file_path", F.col("id").alias("id_file"), "file_hash")
+    chosen = hashed.select("file_path", "file_hash").join(new, ["file_path", "file_hash"]).select(*new.columns)
     return chosen, registered

@@ -122,9 +122,12 @@ def import_batch(
     return BatchResult(b, cutoff, staged, rejected, chosen)
 
 
-def added_rows(wh: Warehouse, b: int) -> DataFrame:
-    """The fact rows batch b added, with names and the source file path restored."""
-    parts = [p for p in wh.live_parts(b) if p[1] == b]
+def added_rows(wh: Warehouse, b: int, since: int | None = None) -> DataFrame:
+    """The fact rows batch b added, with names and the source file path restored.
+
+    With since, the live rows of all batches after that one, up to b.
+    """
+    parts = [p for p in wh.live_parts(b) if (p[1] == b if since is None else p[1] > since)]
     facts = wh.facts(b, parts=parts)
     dims = wh.dims(b)
     ledger = wh.table("ledger", b).select(F.col("id").alias("id_file"), "file_path")

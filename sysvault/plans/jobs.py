@@ -504,15 +504,15 @@ def sequential_batch_import_job(spark: SparkSession, folder: str) -> DataFrame:
 def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact rows into a new day-partitioned folder and read them back."""
     path = fresh_dir(spark, "facts")
-    write_partitioned(Tables(spark, folder).msg_fact, path)
-    write_partitioned(Tables(spark, folder).msg_fact, path)
+    write_partitioned(Tables(spark, folder).msg_fact, path, "load-1")
+    write_partitioned(Tables(spark, folder).msg_fact, path, "load-1")
     return read_partitioned(spark, path)
 
 
 def expire_old_days_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the newest 60 days of a copy of the fact table; remove older day folders."""
     path = fresh_dir(spark, "facts")
-    write_partitioned(Tables(spark, folder).msg_fact, path)
+    write_partitioned(Tables(spark, folder).msg_fact, path, "load-1")
     return expire_days(spark, path, EXPIRE_DAYS)
 
 

@@ -28,7 +28,7 @@ def archive_files(spark: SparkSession, lines: DataFrame, files: DataFrame, out_r
     Spark's text writer compresses each file's lines (one task per file,
     streamed, sorted by line_no) into a folder of `work`; each finished part
     is then moved next to its siblings under out_root. Sources are never
-    touched. Returns (file_path, archive_path, lines, size_bytes), the line
+    touched, and a file that gets no whole archive raises an error. Returns (file_path, archive_path, lines, size_bytes), the line
     count read back from the archive itself.
     """
     sel = lines.join(files.select("file_path"), "file_path", "left_semi")
@@ -46,8 +46,10 @@ def archive_files(spark: SparkSession, lines: DataFrame, files: DataFrame, out_r
             continue
         path = unquote(d[len("file_path="):])
         parts = [p for p in storage.children(spark, f"{work}/{d}") if p.startswith("part-")]
-        if len(parts) == 1:
-            storage.rename(spark, f"{work}/{d}/{parts[0]}", f"{root}{path}.gz")
+        if len(parts) != 1:
+            raise RuntimeError(f"{path}: expected one archive, found {len(parts)} parts")
+        if not storage.rename(spark, f"{work}/{d}/{parts[0]}", f"{root}{path}.gz"):
+            raise RuntimeError(f"{path}: its archive could not be moved to {root}{path}.gz")
     counted = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz").option("lineSep", "\n")
         .text(root)

@@ -16,11 +16,12 @@ FACT_SCHEMA = (
 WRITTEN: set[str] = set()
 
 
-def write_partitioned(facts: DataFrame, path: str, batch: str = "0") -> list:
+def write_partitioned(facts: DataFrame, path: str, batch: str) -> list:
     """Append facts as `batch` under path/day=D/batch=B; writing the same batch again replaces it.
 
     Dynamic partition overwrite touches only the (day, batch) folders in the
     data, so a rerun after a stop adds no row twice and other batches stay.
+    Every different append needs a batch name of its own.
     Returns the days written.
     """
     out = facts.withColumn("day", F.to_date("created_on")).withColumn("batch", F.lit(batch))
