@@ -11,38 +11,50 @@ accepted unchanged, on the year and month as written:
 Repaired rows keep their offset, lose fractional seconds and never become the
 anchor; a repaired date that does not exist is "rejected" (NULL local_ts).
 
-The anchor makes this a fold, not a `lag`. Decisions depend only on (year,
-month), and consecutive rows sharing them share a decision, so the fold runs
-over the short list of runs of equal (year, month) per file. One window pass
-over the file (one shuffle by file_path, one sort) numbers the runs and
-gathers the file's run list; each row then folds the runs before its own to
-find its anchor. The work per row is linear in the number of month changes
-before it in its file, which log files keep to a handful.
+The anchor makes this a fold over the file's lines, which no window function
+expresses. Rows are dealt by file and sorted by line. An Arrow function then
+walks each file once and carries the anchor from batch to batch. It sees only a
+hash of the file name and the month of every row; all other columns stay in the
+JVM. Consecutive rows of one month share a decision, so the Python loop runs once
+per change of month, and the work is linear in the file's length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import wall_time
 
 
-def _anchor_before(runs, run_id):
-    """(has, ay, am): the anchor left by the runs before run_id."""
-    init = F.struct(F.lit(False).alias("has"), F.lit(0).alias("ay"), F.lit(0).alias("am"))
-
-    def step(acc, e):
-        ahead = acc["has"] & (e["m"] == acc["am"]) & (e["y"] > acc["ay"])
-        behind = acc["has"] & (acc["am"] == 12) & (e["m"] == 1) & (e["y"] == acc["ay"])
-        keep = ahead | behind
-        return F.struct(
-            F.lit(True).alias("has"),
-            F.when(keep, acc["ay"]).otherwise(e["y"]).alias("ay"),
-            F.when(keep, acc["am"]).otherwise(e["m"]).alias("am"),
-        )
+def anchors(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """The anchor month that each row meets, for rows in file and line order.
 
-    return F.aggregate(F.slice(runs, 1, F.greatest(run_id - 1, F.lit(0))), init, step)
+    Batches hold (file, month); a month is year * 12 + month - 1, and a negative
+    month takes no part. The result is -1 where a file has no anchor yet.
+    """
+    current, anchor = None, -1
+    for file, month in batches:
+        files, months = file.to_numpy(), month.to_numpy()
+        change = np.ones(len(files), bool)
+        change[1:] = (files[1:] != files[:-1]) | (months[1:] != months[:-1])
+        starts = np.flatnonzero(change)
+        met = np.empty(len(starts), np.int32)
+        for i, (f, m) in enumerate(zip(files[starts].tolist(), months[starts].tolist())):
+            if f != current:
+                current, anchor = f, -1
+            met[i] = anchor
+            if m < 0:
+                continue
+            ahead = anchor >= 0 and m > anchor and m % 12 == anchor % 12
+            behind = anchor >= 0 and anchor % 12 == 11 and m == anchor - 11
+            if not ahead and not behind:
+                anchor = m
+        yield pd.Series(np.repeat(met, np.diff(np.append(starts, len(files)))))
 
 
 def repair_year(
@@ -57,30 +69,19 @@ def repair_year(
     """
     ts = F.col("local_ts")
     y, m = F.year(ts), F.month(ts)
-    keep = F.col(keep_col) if keep_col else F.lit(True)
-    ym = F.when(keep, y * 100 + m)
-    w = Window.partitionBy(file_col).orderBy(order_col)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prev = F.last(ym, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    start = keep & (prev.isNull() | (prev != ym))
-    numbered = (
-        rows.withColumn("_start", start)
-        .withColumn(
-            "_run",
-            F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-        )
-        .withColumn(
-            "_runs",
-            F.collect_list(F.when(F.col("_start"), F.struct(F.col("_run").alias("r"), y.alias("y"), m.alias("m")))).over(whole),
-        )
-    )
-    a = F.col("_anchor")
-    ahead = a["has"] & (m == a["am"]) & (y > a["ay"])
-    behind = a["has"] & (a["am"] == 12) & (m == 1) & (y == a["ay"])
-    new_year = F.when(ahead, a["ay"]).when(behind, y + 1)
+    month = F.coalesce((y * 12 + m - 1).cast("int"), F.lit(-1))
+    if keep_col:
+        month = F.when(F.col(keep_col), month).otherwise(-1)
+    # The result depends on the order of rows, so Spark must neither drop the sort nor move the call.
+    anchor_of = F.pandas_udf(anchors, "int").asNondeterministic()
+    ordered = rows.repartition(file_col).sortWithinPartitions(file_col, order_col)
+    a, at = F.col("_anchor"), y * 12 + m - 1
+    ahead = (a >= 0) & (at > a) & (at % 12 == a % 12)
+    behind = (a >= 0) & (a % 12 == 11) & (at == a - 11)
+    new_year = F.when(ahead, F.floor(a / 12).cast("int")).when(behind, y + 1)
     fixed = wall_time(new_year, m, F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts))
     return (
-        numbered.withColumn("_anchor", _anchor_before(F.array_sort(F.col("_runs")), F.col("_run")))
+        ordered.withColumn("_anchor", anchor_of(F.xxhash64(file_col), month))
         .withColumn("_rule", F.when(ahead, "ahead").when(behind, "behind").otherwise("unchanged"))
         .withColumn("_new", F.when(ahead | behind, fixed).otherwise(ts))
         .withColumn("written_ts", ts)
@@ -90,5 +91,5 @@ def repair_year(
             F.when(F.col("_rule").isin("ahead", "behind") & F.col("_new").isNull(), "rejected")
             .otherwise(F.col("_rule")),
         )
-        .drop("_start", "_run", "_runs", "_anchor", "_rule", "_new")
+        .drop("_anchor", "_rule", "_new")
     )

@@ -1,9 +1,9 @@
 """From raw lines to clean, year-repaired, validated UTC rows.
 
-Everything before the shuffle is a narrow projection (parse, exclude,
-require a timestamp, coerce ids, flag limits), so excluded and untimed lines
-never cross the network. One hash exchange on file_path then serves the
-year-repair window, the run fold join and the per-file validation window.
+Lines are parsed and flagged in one narrow projection. One hash exchange on
+file_path then serves the year repair and the per-file validation window.
+Excluded and untimed lines are dropped after it: filtering on parsed fields
+earlier would make Catalyst repeat the whole parsing inside the filter.
 """
 
 from __future__ import annotations
@@ -42,11 +42,8 @@ def repaired_rows(lines: DataFrame, options: ImportOptions) -> DataFrame:
     """Timed rows after year repair and UTC conversion, with reason and file_rejected flags.
 
     Rows whose repaired date does not exist have rule 'rejected' and NULL created_on.
-    Excluded and untimed rows are dropped after the shuffle: filtering on parsed
-    fields before it would make Catalyst re-run the parsing inside the filter.
     """
-    rows = keep_flags(lines, options).repartition("file_path")
-    repaired = repair_year(rows, keep_col="_keep")
+    repaired = repair_year(keep_flags(lines, options), keep_col="_keep")
     w = Window.partitionBy("file_path")
     flagged = repaired.withColumn("reason", violation()).withColumn(
         "file_rejected", F.coalesce(F.max(F.col("_keep") & F.col("reason").isNotNull()).over(w), F.lit(False))

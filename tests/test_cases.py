@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sysvault.config import ImportOptions
 from sysvault.operators.parse import parse_messages
+from sysvault.operators.year_repair import repair_year
 from sysvault.plans.staging import repaired_rows
 
 LINE = "<30>1 {ts} host1 app 47362 - - app[47362]: [47362:3] info: some message"
@@ -101,3 +103,18 @@ def test_length_limits_reject_whole_file(spark):
             ("/c/c", 1, "<13>1 2024-01-01T00:00:00Z - a - - - no host")]
     got = {r.file_path: r.file_rejected for r in repaired_rows(lines_df(spark, rows), ImportOptions()).collect()}
     assert got == {"/c/a": False, "/c/b": True, "/c/c": True}
+
+
+def test_many_month_changes_in_one_file(spark):
+    """One file of 65,000 rows whose months alternate is repaired in one linear pass.
+
+    The lines are made up: December and January stamps of one year, as two hosts
+    with different clocks would write them.
+    """
+    stamps = ("2024-12-31 23:59:59", "2024-01-01 00:00:01")
+    rows = spark.range(65_000).select(
+        F.lit("f").alias("file_path"), F.col("id").alias("line_no"),
+        F.when(F.col("id") % 2 == 0, stamps[0]).otherwise(stamps[1]).cast("timestamp_ntz").alias("local_ts"),
+    )
+    got = {(r.rule, str(r.local_ts)): r["count"] for r in repair_year(rows).groupBy("rule", "local_ts").count().collect()}
+    assert got == {("unchanged", stamps[0]): 32_500, ("behind", "2025-01-01 00:00:01"): 32_500}
