@@ -85,12 +85,11 @@ def validate_rows(rows: DataFrame, on_violation: str = "file") -> tuple[DataFram
     return valid, rejected
 
 
-def rejected_files(rows: DataFrame) -> DataFrame:
-    """One row per file with an offending row: bad_rows, rejected_rows, first_bad_line."""
-    r = rows.withColumn("reason", violation())
+def rejected_files(rejected: DataFrame) -> DataFrame:
+    """One row per file of the rejected rows: bad_rows, rejected_rows, first_bad_line."""
     is_bad = F.col("reason").isNotNull()
     return (
-        r.groupBy("file_path")
+        rejected.groupBy("file_path")
         .agg(
             F.count_if(is_bad).alias("bad_rows"),
             F.count(F.lit(1)).alias("rejected_rows"),

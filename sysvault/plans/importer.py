@@ -47,7 +47,7 @@ def oldest_kept_day(days: list, max_days: int):
     return d[:max_days][-1] if d else None
 
 
-def _discard(wh: Warehouse, ledger: DataFrame, parts: list[tuple], clean: bool = False) -> tuple[DataFrame, list[tuple]]:
+def drop_incomplete(wh: Warehouse, ledger: DataFrame, parts: list[tuple], clean: bool = False) -> tuple[DataFrame, list[tuple]]:
     """Drop pending ledger rows; rewrite live partitions holding rows of incomplete files.
 
     The rewrite goes to a batch number of its own, so it never counts as new rows.
@@ -83,7 +83,7 @@ def import_batch(
     dims0 = wh.dims(prev)
     meta = wh.table("meta", prev).first().asDict()
     max_id = meta["max_fact_id"]
-    ledger, parts = _discard(wh, ledger0, parts0, bool(meta.get("clean")))
+    ledger, parts = drop_incomplete(wh, ledger0, parts0, bool(meta.get("clean")))
     b = wh.reserve()
     chosen, registered = choose_files(listing, lines, ledger, options, now)
     chosen = wh.write_state(b, "chosen", chosen)

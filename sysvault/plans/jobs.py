@@ -20,13 +20,11 @@ from ..operators.analytics import (
     message_templates, messages_in_range, partition_inventory, repeated_messages, search_messages,
     severity_daily_counts, silent_hosts, top_apps_per_day, volume_anomalies,
 )
-from ..operators.clean import coerce_ids, excluded, rejected_files, to_utc
+from ..operators.clean import coerce_ids, excluded, rejected_files, to_utc, validate_rows
 from ..operators.clustering import template_clusters
-from ..operators.counts import count_by_app, count_without_app, daily_delta, merge_counts, new_messages
+from ..operators.counts import count_by_app, count_without_app, new_messages
 from ..operators.dimensions import check_references, encode_messages, message_view, stats_view, upsert_dimensions
-from ..operators.ledger import (
-    discard_incomplete, mark_complete, recent_imports, register_files, select_pending,
-)
+from ..operators.ledger import recent_imports, select_pending
 from ..operators.parse import decode_priority, parse_messages, parse_rfc3164, parse_rfc5424
 from ..operators.reports import (
     duplicate_files, future_dated, import_report, late_rows, ledger_reconcile, reconcile_counts,
@@ -37,6 +35,7 @@ from ..plans.choose import candidate_files, choose_files
 from ..plans.importer import added_rows, import_batch, oldest_kept_day
 from ..plans.sequential import sequential_counts
 from ..plans.staging import batch_rows, repaired_rows, staged_rows, timed_rows
+from ..plans.upkeep import add_names, add_pending_counts, clear_incomplete, complete_files, register_new_files
 from ..plans.warehouse import Warehouse
 from ..session import fresh_dir, materialize, spread
 from ..sinks.facts import expire_days, read_partitioned, write_partitioned
@@ -172,8 +171,9 @@ def repair_year_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Files with a row that breaks the staging limits."""
-    return rejected_files(timed_rows(Tables(spark, folder).log_lines, OPTIONS))
+    """Files with a row that breaks the staging limits; their rows are kept apart with the reasons."""
+    _, rejected = validate_rows(timed_rows(Tables(spark, folder).log_lines, OPTIONS))
+    return rejected_files(materialize(rejected, "rejected-rows"))
 
 
 def stage_messages_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,10 +214,9 @@ def skip_imported_paths_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    """New pending ledger rows for the fingerprints of new paths."""
+    """Register new files in a store seeded with the tables; the ledger rows added."""
     t = Tables(spark, folder)
-    cands = fingerprint_files(candidate_files(t.log_files, t.import_ledger, OPTIONS), t.log_lines, OPTIONS.prefix_bytes)
-    return register_files(t.import_ledger, cands, NOW)
+    return register_new_files(_store(spark, t), t.log_files, t.log_lines, OPTIONS)
 
 
 def select_pending_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,15 +232,13 @@ def recent_imports_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discard_incomplete_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger and fact rows that a stopped import left behind."""
-    t = Tables(spark, folder)
-    return discard_incomplete(t.import_ledger, t.msg_fact)
+    """Delete what a stopped import left in a store seeded with the tables; the rows deleted."""
+    return clear_incomplete(_store(spark, Tables(spark, folder)))
 
 
 def mark_complete_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger after completing pending rows that received fact rows."""
-    t = Tables(spark, folder)
-    return mark_complete(t.import_ledger, t.msg_fact, NOW)
+    """Complete pending files in a store seeded with the tables; its ledger afterwards."""
+    return complete_files(_store(spark, Tables(spark, folder)), NOW)
 
 
 def duplicate_files_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,10 +281,10 @@ def filter_retained_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_dimensions_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The five dictionaries after adding the retained batch rows' names."""
+    """Add the retained batch rows' names to a store seeded with the tables; its dictionaries afterwards."""
     t = Tables(spark, folder)
     rows, _ = _batch(spark, t)
-    dims = upsert_dimensions(t.dims(), _retained(t, rows))
+    dims = add_names(_store(spark, t), _retained(t, rows))
     out = None
     for d, df in dims.items():
         x = df.select(F.lit(d).alias("dimension"), "id", "name")
@@ -459,9 +456,8 @@ def count_without_app_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    delta = daily_delta(new_messages(t.msg_fact, t.import_ledger))
-    return merge_counts(t.msg_daily, delta).select("id", "date", "id_host", "id_app", "msg_count")
+    """Add pending files' messages to the counts of a store seeded with the tables; its counts afterwards."""
+    return add_pending_counts(_store(spark, Tables(spark, folder))).select("id", "date", "id_host", "id_app", "msg_count")
 
 
 def reconcile_counts_job(spark: SparkSession, folder: str) -> DataFrame:

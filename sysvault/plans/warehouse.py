@@ -139,6 +139,15 @@ class Warehouse:
     def commit(self, b: int) -> None:
         storage.touch(self.spark, f"{self.state_dir(b)}/_COMMITTED")
 
+    def revise(self, changes: dict[str, DataFrame]) -> int:
+        """Commit a new snapshot with the changed tables, all others carried over; its batch number."""
+        prev = self.committed()
+        b = self.reserve()
+        for name in STATE_TABLES:
+            self.write_state(b, name, changes[name] if name in changes else self.table(name, prev))
+        self.commit(b)
+        return b
+
     def drop_unseen(self, parts_before: list[tuple], parts_after: list[tuple]) -> list[tuple]:
         """Remove fact folders of this run that the new commit no longer lists."""
         gone = sorted(set(parts_before) - set(parts_after))
