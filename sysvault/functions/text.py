@@ -34,6 +34,18 @@ def glob_to_regex(pattern: str) -> str:
     return "^" + "".join(out) + r"\z"
 
 
+def without_archives(pattern: str) -> str:
+    """A glob for the names that pattern takes, less those ending in `.gz`, so that archives are never opened.
+
+    Globs can't negate a word, so the three ways of not ending in `.gz` are
+    spelled out. Only patterns ending in `*` need it.
+    """
+    if not pattern.endswith("*"):
+        return pattern
+    stem = pattern[:-1]
+    return "{" + ",".join([stem, f"{stem}z", f"{stem}gz", f"{stem}*[^z]", f"{stem}*[^g]z", f"{stem}*[^.]gz"]) + "}"
+
+
 def takes_file(path: Column, pattern: str = "syslog_*") -> Column:
     """True when the file name matches the glob case-sensitively and is not a `.gz` archive."""
     name = basename(path)

@@ -216,3 +216,16 @@ def dimension_case_collisions(dims: dict[str, DataFrame]) -> DataFrame:
         )
         out = g if out is None else out.unionByName(g)
     return out
+
+
+def message_kind(msg: Column) -> Column:
+    """The message with every word that holds a digit replaced by #; words end at spaces only."""
+    return F.regexp_replace(msg, "[^ ]*[0-9][^ ]*", "#")
+
+
+def new_message_kinds(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Kinds of messages in `added` (host, msg, created_on) that their host has none of in `earlier` (host, kind)."""
+    kinds = added.groupBy("host", message_kind(F.col("msg")).alias("kind")).agg(
+        F.count("*").alias("messages"), F.min("created_on").alias("first_seen"), F.max("created_on").alias("last_seen")
+    )
+    return kinds.join(earlier, ["host", "kind"], "left_anti")

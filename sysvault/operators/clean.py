@@ -30,14 +30,24 @@ def excluded(names: Iterable[str]) -> Column:
     return host_hit | app_hit
 
 
+def where_once(rows: DataFrame, keep: Column) -> DataFrame:
+    """Rows for which keep holds, without computing the columns behind it twice.
+
+    Spark moves a filter below the columns it tests and repeats their expressions
+    there; for parsed lines that code grows too large to compile. A condition
+    that refers to the row's position stays where it is.
+    """
+    return rows.withColumn("_kept", keep & (F.monotonically_increasing_id() >= 0)).where("_kept").drop("_kept")
+
+
 def exclude_sources(parsed: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop rows from unwanted hosts or apps; whole names, any case; NULL host or app stays."""
-    return parsed.where(~excluded(names))
+    return where_once(parsed, ~excluded(names))
 
 
 def require_timestamp(parsed: DataFrame) -> DataFrame:
     """Drop rows that carry no usable timestamp."""
-    return parsed.where(F.col("local_ts").isNotNull())
+    return where_once(parsed, F.col("local_ts").isNotNull())
 
 
 def coerce_ids(parsed: DataFrame) -> DataFrame:

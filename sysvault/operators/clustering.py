@@ -1,7 +1,7 @@
 """Template mining: cluster number-masked messages that differ only in variable words.
 
 Messages are masked (digit runs, hex ids, IPv4 addresses) and deduplicated
-into masked texts with counts first, so the heavy part shrinks from rows to
+into masked texts per host with counts first, so the heavy part shrinks from rows to
 distinct texts. A masked text's key is its word count plus its first two
 words; per key and word position, a position whose words vary across more
 than `max_values` distinct words becomes the wildcard <*>. The cluster
@@ -23,10 +23,8 @@ def mask(msg: Column) -> Column:
 
 def template_clusters(facts: DataFrame, max_values: int = 3) -> DataFrame:
     """One row per cluster: template, messages, variants (distinct masked texts), hosts, example."""
-    texts = facts.groupBy(mask(F.col("msg")).alias("masked")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_set("id_host").alias("_hosts"),
-        F.min("msg").alias("example"),
+    texts = facts.groupBy(mask(F.col("msg")).alias("masked"), "id_host").agg(
+        F.count(F.lit(1)).alias("n"), F.min("msg").alias("example")
     )
     words = texts.withColumn("w", F.split(F.trim(F.col("masked")), r"\s+"))
     keyed = words.withColumn(
@@ -44,8 +42,8 @@ def template_clusters(facts: DataFrame, max_values: int = 3) -> DataFrame:
     )
     stats = keyed.groupBy("key").agg(
         F.sum("n").alias("messages"),
-        F.count(F.lit(1)).alias("variants"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_hosts")))).alias("hosts"),
+        F.count_distinct("masked").alias("variants"),
+        F.count_distinct("id_host").alias("hosts"),
         F.min("example").alias("example"),
     )
     return templates.join(stats, "key").select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .numbering import number_rows
+
 KEY = ["date", "id_host", "id_app"]
 
 
@@ -33,6 +35,16 @@ def count_without_app(messages: DataFrame) -> DataFrame:
     return d.select(F.col("date").alias("day"), "id_host", "msg_count")
 
 
+def lower_counts(counts: DataFrame, removed: DataFrame) -> DataFrame:
+    """Stored counts less the removed messages per key, never below 0."""
+    r = removed.select(*[F.col(k).alias(f"_r_{k}") for k in KEY], F.col("msg_count").alias("_gone"))
+    same = F.lit(True)
+    for k in KEY:
+        same = same & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    left = F.greatest(F.col("msg_count") - F.coalesce("_gone", F.lit(0)), F.lit(0))
+    return counts.join(r, same, "left").select("id", *KEY, left.cast("bigint").alias("msg_count"))
+
+
 def merge_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
     """Stored counts plus delta per key (NULL app equal to NULL app); new keys get new ids."""
     s = counts.select(
@@ -48,8 +60,6 @@ def merge_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
     merged = j.select(F.col("_sid"), *key_cols, total)
     base = F.coalesce(counts.agg(F.max("id")).scalar(), F.lit(0))
     fresh = merged.where(F.col("_sid").isNull())
-    # keys first seen in this batch: bounded by the batch's days x hosts x apps
-    rn = F.row_number().over(Window.orderBy(*KEY))
-    fresh = fresh.select((base + rn).cast("bigint").alias("id"), *KEY, "msg_count")
+    fresh = number_rows(fresh, KEY, base).select(F.col("id").cast("bigint"), *KEY, "msg_count")
     kept = merged.where(F.col("_sid").isNotNull()).select(F.col("_sid").cast("bigint").alias("id"), *KEY, "msg_count")
     return kept.unionByName(fresh)

@@ -10,10 +10,11 @@ while a shuffle join remains if one ever outgrows the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import DIMENSIONS
+from .numbering import number_rows
 
 VIEW_COLUMNS = ["created_on", "facility", "severity", "host", "app", "pid", "msg_id", "msg", "payload_type"]
 
@@ -27,9 +28,8 @@ def upsert_dimension(dim: DataFrame, names: DataFrame, column: str = "name") ->
         .join(dim.select("name"), "name", "left_anti")
     )
     base = F.coalesce(dim.agg(F.max("id")).scalar(), F.lit(0))
-    # new names of one batch: a small, bounded window
-    rn = F.row_number().over(Window.orderBy("name"))
-    return dim.select("id", "name").unionByName(new.select((base + rn).cast("int").alias("id"), "name"))
+    new = number_rows(new, ["name"], base).select(F.col("id").cast("int"), "name")
+    return dim.select("id", "name").unionByName(new)
 
 
 def upsert_dimensions(dims: dict[str, DataFrame], rows: DataFrame) -> dict[str, DataFrame]:

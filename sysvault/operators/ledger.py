@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .numbering import number_rows
+
 LEDGER_COLUMNS = ["id", "file_hash", "is_complete", "inserted_on", "completed_on", "file_path"]
 
 
@@ -43,10 +45,8 @@ def register_files(ledger: DataFrame, candidates: DataFrame, now: dt.datetime) -
         .join(ledger.select("file_hash"), "file_hash", "left_anti")
     )
     base = F.coalesce(ledger.agg(F.max("id")).scalar(), F.lit(0))
-    # one row per new file of this batch: a small, bounded window
-    rn = F.row_number().over(Window.orderBy("file_path", "file_hash"))
-    return new.select(
-        (base + rn).cast("bigint").alias("id"),
+    return number_rows(new, ["file_hash"], base).select(
+        F.col("id").cast("bigint"),
         "file_hash",
         F.lit(False).alias("is_complete"),
         F.lit(now).cast("timestamp").alias("inserted_on"),

@@ -57,21 +57,14 @@ def anchors(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Serie
         yield pd.Series(np.repeat(met, np.diff(np.append(starts, len(files)))))
 
 
-def repair_year(
-    rows: DataFrame, file_col: str = "file_path", order_col: str = "line_no", keep_col: str | None = None
-) -> DataFrame:
+def repair_year(rows: DataFrame, file_col: str = "file_path", order_col: str = "line_no") -> DataFrame:
     """Add written_ts (as written), rule and the repaired local_ts to timed rows.
 
     rule is unchanged, ahead, behind or rejected; rejected rows have NULL local_ts.
-    With keep_col, rows where it is false take no part (their output is
-    meaningless and is meant to be filtered out afterwards); this lets callers
-    drop excluded rows after the shuffle instead of before it.
     """
     ts = F.col("local_ts")
     y, m = F.year(ts), F.month(ts)
     month = F.coalesce((y * 12 + m - 1).cast("int"), F.lit(-1))
-    if keep_col:
-        month = F.when(F.col(keep_col), month).otherwise(-1)
     # The result depends on the order of rows, so Spark must neither drop the sort nor move the call.
     anchor_of = F.pandas_udf(anchors, "int").asNondeterministic()
     ordered = rows.repartition(file_col).sortWithinPartitions(file_col, order_col)

@@ -19,8 +19,8 @@ def candidate_files(listing: DataFrame, ledger: DataFrame, options: ImportOption
 
 def choose_files(
     listing: DataFrame, lines: DataFrame, ledger: DataFrame, options: ImportOptions, now: dt.datetime
-) -> tuple[DataFrame, DataFrame]:
-    """(chosen, registered): the files to load with their ledger ids, and the new pending ledger rows.
+) -> DataFrame:
+    """The new pending ledger rows, one per file to load.
 
     Fingerprints are computed for new paths only. Per fingerprint the smallest
     path is registered, and only that very path loads. So renamed copies of
@@ -28,7 +28,9 @@ def choose_files(
     paths differ in letter case alone.
     """
     hashed = fingerprint_files(candidate_files(listing, ledger, options), lines, options.prefix_bytes)
-    registered = register_files(ledger, hashed, now)
-    new = registered.select("file_path", F.col("id").alias("id_file"), "file_hash")
-    chosen = hashed.select("file_path", "file_hash").join(new, ["file_path", "file_hash"]).select(*new.columns)
-    return chosen, registered
+    return register_files(ledger, hashed, now)
+
+
+def to_load(registered: DataFrame) -> DataFrame:
+    """(file_path, id_file, file_hash) of registered files."""
+    return registered.select("file_path", F.col("id").alias("id_file"), "file_hash")

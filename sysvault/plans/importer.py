@@ -8,8 +8,8 @@ Write order for batch b (one writer at a time):
 3. choose and register files, build the staging rows and write them once;
 4. compute the cutoff from the live days and the batch's days;
 5. write dimensions, fact rows (batch b), counts, ledger and live partitions;
-6. commit (marker written last); only then drop folders of this run that
-   the commit no longer lists.
+6. commit (marker written last); only then drop the staging rows and the
+   folders of this run that the commit no longer lists.
 
 A rerun finds every file already in the ledger and changes nothing; a run
 that stopped before its commit is invisible and its files load again.
@@ -24,21 +24,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ImportOptions
-from ..operators.counts import daily_delta, merge_counts
+from ..operators.counts import daily_delta, lower_counts, merge_counts
 from ..operators.dimensions import encode_messages, upsert_dimensions
 from ..operators.ledger import mark_complete
-from ..plans.choose import choose_files
+from ..plans.choose import candidate_files, choose_files, to_load
 from ..plans.staging import STAGED_COLUMNS, repaired_rows
 from ..plans.warehouse import META_SCHEMA, Warehouse
+from ..session import fresh_dir, materialize
+from ..sinks.archive import archive_files, dealt_with
+from ..sources.files import discover_files, drop_empty_files, fingerprint_files, list_folder, read_lines
 
 
 @dataclass
 class BatchResult:
-    batch: int | None
+    """A committed batch: its number, the retention cutoff, and the files it took (file_path, file_hash, rejected)."""
+
+    batch: int
     cutoff: dt.date | None
-    staged: DataFrame | None
-    rejected: DataFrame | None
-    chosen: DataFrame | None
+    files: DataFrame
 
 
 def oldest_kept_day(days: list, max_days: int):
@@ -50,7 +53,6 @@ def oldest_kept_day(days: list, max_days: int):
 def drop_incomplete(wh: Warehouse, ledger: DataFrame, parts: list[tuple], clean: bool = False) -> tuple[DataFrame, list[tuple]]:
     """Drop pending ledger rows; rewrite live partitions holding rows of incomplete files.
 
-    The rewrite goes to a batch number of its own, so it never counts as new rows.
     A clean store (every live fact row belongs to a complete file, as after any
     committed import) skips the fact scan: only seeded stores need it.
     """
@@ -58,49 +60,49 @@ def drop_incomplete(wh: Warehouse, ledger: DataFrame, parts: list[tuple], clean:
     if clean:
         return complete, parts
     ids = complete.select(F.col("id").alias("id_file"))
-    facts = wh.facts(parts=parts)
-    dirty = [(r["day"], r["batch"]) for r in facts.join(ids, "id_file", "left_anti").select("day", "batch").distinct().collect()]
-    if not dirty:
-        return complete, parts
-    kept = wh.facts(parts=dirty).join(ids, "id_file", "left_semi")
-    b = wh.reserve()
-    wh.write_facts(b, kept.drop("day", "batch"))
-    days = {d for d, _ in dirty}
-    new_parts = [p for p in parts if p not in set(dirty)] + [(d, b) for d in sorted(days)]
-    return complete, sorted(set(new_parts))
+    return complete, wh.without(parts, lambda facts: facts.join(ids, "id_file", "left_semi"))
 
 
 def import_batch(
-    wh: Warehouse, listing: DataFrame, lines: DataFrame, options: ImportOptions, tag_lines: bool = True
+    wh: Warehouse, listing: DataFrame, lines: DataFrame, options: ImportOptions, again: DataFrame | None = None
 ) -> BatchResult:
-    """Load the files of `listing` (their text in `lines`) into the store as one batch."""
+    """Load the files of `listing` (their text in `lines`) into the store as one batch.
+
+    again: ledger rows (id) of finished files whose messages, counts and ledger
+    rows leave the store in the same commit, so that these files load anew.
+    """
     spark = wh.spark
     now = options.stamp()
     prev = wh.committed()
     ledger0 = wh.table("ledger", prev)
     parts0 = wh.live_parts(prev)
-    counts0 = wh.table("counts", prev)
-    dims0 = wh.dims(prev)
+    counts = wh.table("counts", prev)
     meta = wh.table("meta", prev).first().asDict()
     max_id = meta["max_fact_id"]
-    ledger, parts = drop_incomplete(wh, ledger0, parts0, bool(meta.get("clean")))
+    if again is not None:
+        gone = wh.facts(prev, parts0).join(again.select(F.col("id").alias("id_file")), "id_file", "left_semi")
+        counts = lower_counts(counts, daily_delta(gone))
+        ledger0 = ledger0.join(again.select("id"), "id", "left_anti")
+    ledger, parts = drop_incomplete(wh, ledger0, parts0, bool(meta.get("clean")) and again is None)
     b = wh.reserve()
-    chosen, registered = choose_files(listing, lines, ledger, options, now)
-    chosen = wh.write_state(b, "chosen", chosen)
+    registered = wh.write_state(b, "registered", choose_files(listing, lines, ledger, options, now))
+    chosen = to_load(registered)
     ledger = ledger.unionByName(registered)
 
     sel = lines.join(chosen.select("file_path"), "file_path", "left_semi")
     rows = repaired_rows(sel, options).where(F.col("rule") != "rejected")
-    rows = wh.write_state(b, "staging", rows.select(*STAGED_COLUMNS, "reason", "file_rejected"))
+    rows = wh.write_state(b, "staging", rows.select(*STAGED_COLUMNS, "file_rejected"))
     staged = rows.where(~F.col("file_rejected")).select(*STAGED_COLUMNS)
-    rejected = rows.where(F.col("file_rejected"))
+    bad = rows.where("file_rejected").select("file_path").distinct().withColumn("rejected", F.lit(True))
+    files = chosen.join(bad, "file_path", "left").select("file_path", "file_hash", F.coalesce("rejected", F.lit(False)).alias("rejected"))
+    files = wh.write_state(b, "files", files)
 
     batch_days = [r["d"] for r in staged.select(F.to_date("created_on").alias("d")).distinct().collect()]
     live_days = sorted({d for d, _ in parts})
     cutoff = oldest_kept_day(live_days + batch_days, options.max_days)
     retained = staged.where(F.col("created_on") >= F.lit(cutoff).cast("timestamp_ntz")) if cutoff else staged
 
-    dims = {d: wh.write_state(b, f"dim_{d}", t) for d, t in upsert_dimensions(dims0, retained).items()}
+    dims = {d: wh.write_state(b, f"dim_{d}", t) for d, t in upsert_dimensions(wh.dims(prev), retained).items()}
     encoded = encode_messages(retained, dims, chosen)
     facts_new = encoded.select(
         (F.lit(max_id or 0) + 1 + F.monotonically_increasing_id()).alias("id"),
@@ -111,7 +113,7 @@ def import_batch(
     new_days = sorted({d for d in batch_days if cutoff is None or d >= cutoff})
     written = wh.facts(parts=[(d, b) for d in new_days])
 
-    wh.write_state(b, "counts", merge_counts(counts0, daily_delta(written)))
+    wh.write_state(b, "counts", merge_counts(counts, daily_delta(written)))
     wh.write_state(b, "ledger", mark_complete(ledger, written, now))
     top = written.agg(F.max("id").alias("m")).first()["m"]
     wh.write_state(b, "meta", spark.createDataFrame([(max(max_id or 0, top or 0), True)], META_SCHEMA))
@@ -119,16 +121,53 @@ def import_batch(
     wh.write_state(b, "parts", spark.createDataFrame(kept_parts, "day date, batch int"))
     wh.commit(b)
     wh.drop_unseen(parts0 + [(d, b) for d in new_days], kept_parts)
-    return BatchResult(b, cutoff, staged, rejected, chosen)
+    for name in ["staging", "registered"]:
+        wh.drop_state(b, name)
+    return BatchResult(b, cutoff, files)
+
+
+def import_and_archive(
+    wh: Warehouse, listing: DataFrame, lines: DataFrame, options: ImportOptions, out_root: str
+) -> DataFrame:
+    """Import new files, then write a gzip archive of every file that needs no further look.
+
+    Archives are written after the commit, under out_root; sources are never
+    removed. Returns (file_path, rows, archived) of every listed collector file.
+    """
+    listed = discover_files(listing, options.pattern)
+    before = wh.table("ledger").where("is_complete")
+    hashed = materialize(fingerprint_files(drop_empty_files(listed), lines, options.prefix_bytes), "fingerprints")
+    res = import_batch(wh, listing, lines, options)
+    done = materialize(dealt_with(hashed, before, res.files), "dealt-with")
+    archives = archive_files(wh.spark, lines, done, out_root, fresh_dir(wh.spark, "archive-parts"))
+    if archives.where("lines = 0").take(1):
+        raise RuntimeError(f"an archive under {out_root} is empty or missing")
+    rows = added_rows(wh, res.batch).groupBy("file_path").agg(F.count("*").alias("rows"))
+    out = listed.select("file_path").join(rows, "file_path", "left").join(done.select("file_path", F.lit(True).alias("archived")), "file_path", "left")
+    return out.select("file_path", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("archived", F.lit(False)).alias("archived"))
+
+
+def import_folder(wh: Warehouse, folder: str, options: ImportOptions) -> BatchResult:
+    """Load the new files under a folder. Files whose path the store knows are not opened.
+
+    The driver holds the paths of the new files, as any scan's file listing does.
+    """
+    listing = list_folder(wh.spark, folder, options.pattern)
+    new = candidate_files(listing, wh.table("ledger").where("is_complete"), options)
+    lines = read_lines(wh.spark, [r["file_path"] for r in new.select("file_path").collect()])
+    return import_batch(wh, listing, lines, options)
 
 
 def added_rows(wh: Warehouse, b: int, since: int | None = None) -> DataFrame:
     """The fact rows batch b added, with names and the source file path restored.
 
-    With since, the live rows of all batches after that one, up to b.
+    With since, the live rows of all files that were loaded after that batch, up to b.
     """
     parts = [p for p in wh.live_parts(b) if (p[1] == b if since is None else p[1] > since)]
     facts = wh.facts(b, parts=parts)
+    if since is not None:  # partitions written again for other reasons hold rows of earlier files
+        old = wh.table("ledger", since).where("is_complete").select(F.col("id").alias("id_file"))
+        facts = facts.join(old, "id_file", "left_anti")
     dims = wh.dims(b)
     ledger = wh.table("ledger", b).select(F.col("id").alias("id_file"), "file_path")
     out = facts.join(ledger, "id_file")

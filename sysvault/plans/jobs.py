@@ -8,6 +8,7 @@ returns a DataFrame. The parameters are the deployment's settings below.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,11 @@ from ..config import ImportOptions
 from ..functions.text import takes_file
 from ..operators.analytics import (
     approx_distinct_apps_per_host, approx_message_length_quantiles, dimension_case_collisions,
-    error_burst_minutes, host_activity_sessions, host_timeline, hourly_volume_by_severity,
+    error_burst_minutes, host_activity_sessions, message_kind, new_message_kinds, host_timeline, hourly_volume_by_severity,
     message_templates, messages_in_range, partition_inventory, repeated_messages, search_messages,
     severity_daily_counts, silent_hosts, top_apps_per_day, volume_anomalies,
 )
-from ..operators.clean import coerce_ids, excluded, rejected_files, to_utc, validate_rows
+from ..operators.clean import coerce_ids, exclude_sources, rejected_files, to_utc, validate_rows
 from ..operators.clustering import template_clusters
 from ..operators.counts import count_by_app, count_without_app, new_messages
 from ..operators.dimensions import check_references, encode_messages, message_view, stats_view, upsert_dimensions
@@ -31,11 +32,13 @@ from ..operators.reports import (
     unparsed_lines, year_repair_audit,
 )
 from ..operators.retention import cutoff_value, distinct_days, retention_cutoff
-from ..plans.choose import candidate_files, choose_files
+from ..plans.choose import candidate_files, choose_files, to_load
 from ..plans.importer import added_rows, import_batch, oldest_kept_day
 from ..plans.sequential import sequential_counts
 from ..plans.staging import batch_rows, repaired_rows, staged_rows, timed_rows
-from ..plans.upkeep import add_names, add_pending_counts, clear_incomplete, complete_files, register_new_files
+from ..plans.upkeep import (
+    add_names, add_pending_counts, clear_incomplete, complete_files, purge_sources, register_new_files, reload_files,
+)
 from ..plans.warehouse import Warehouse
 from ..session import fresh_dir, materialize, spread
 from ..sinks.facts import expire_days, read_partitioned, write_partitioned
@@ -81,6 +84,7 @@ BURST_THRESHOLD = 3
 SESSION_GAP_MINUTES = 30
 EXPIRE_DAYS = 60
 RECENT_N = 100
+LONG_DAYS = 180
 
 
 def _listed(t: Tables) -> DataFrame:
@@ -98,8 +102,7 @@ def _batch(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame]:
     Pending ledger rows are discarded first, as the import does; rows carry id_file.
     """
     ledger = t.import_ledger.where(F.col("is_complete"))
-    chosen, _ = choose_files(t.log_files, t.log_lines, ledger, OPTIONS, NOW)
-    chosen = materialize(chosen, "chosen")
+    chosen = to_load(materialize(choose_files(t.log_files, t.log_lines, ledger, OPTIONS, NOW), "chosen"))
     sel = t.log_lines.join(chosen.select("file_path"), "file_path", "left_semi")
     rows = batch_rows(sel, OPTIONS).join(chosen.select("file_path", "id_file"), "file_path")
     return materialize(rows, "batch-rows"), chosen
@@ -142,7 +145,7 @@ def parse_messages_job(spark: SparkSession, folder: str) -> DataFrame:
 def exclude_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines kept after dropping the excluded hosts and apps."""
     p = parse_messages(spread(Tables(spark, folder).log_lines), OPTIONS.default_year)
-    return p.withColumn("_x", excluded(OPTIONS.exclude)).where(~F.col("_x")).select("file_path", "line_no", "host", "app")
+    return exclude_sources(p, OPTIONS.exclude).select("file_path", "line_no", "host", "app")
 
 
 def require_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,6 +500,55 @@ def sequential_batch_import_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def import_increment_rerun_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Import twice from the same listing; per file, the rows that each run added (the second adds none)."""
+    t = Tables(spark, folder)
+    wh = _store(spark, t)
+    runs = []
+    for n in ["first_rows", "second_rows"]:
+        res = import_batch(wh, t.log_files, t.log_lines, OPTIONS)
+        runs.append(added_rows(wh, res.batch).groupBy("file_path").agg(F.count("*").alias(n)))
+        runs[-1] = materialize(runs[-1], "added")
+    both = runs[0].join(runs[1], "file_path", "full_outer")
+    return both.select("file_path", *[F.coalesce(n, F.lit(0)).alias(n) for n in ["first_rows", "second_rows"]])
+
+
+def import_then_query_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Import into the stored tables with half a year kept, then ask both views for messages per day and host."""
+    t = Tables(spark, folder)
+    wh = _store(spark, t)
+    import_batch(wh, t.log_files, t.log_lines, replace(OPTIONS, max_days=LONG_DAYS))
+    wh.register_views()
+    return spark.sql("""
+        SELECT day, host, CAST(SUM(stored) AS BIGINT) AS stored, CAST(SUM(counted) AS BIGINT) AS counted
+        FROM (SELECT CAST(created_on AS DATE) AS day, host, 1 AS stored, 0 AS counted FROM v_syslog_msg
+              UNION ALL
+              SELECT date, host, 0, msg_count FROM v_syslog_msg_stat)
+        GROUP BY day, host
+    """)
+
+
+def new_message_kinds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Import new files, then list the kinds of messages their hosts had never logged."""
+    t = Tables(spark, folder)
+    done = t.import_ledger.where("is_complete").select(F.col("id").alias("id_file"))
+    host = t.dim("host").select(F.col("id").alias("id_host"), F.col("name").alias("host"))
+    earlier = t.msg_fact.join(done, "id_file", "left_semi").join(host, "id_host")
+    earlier = earlier.select("host", message_kind(F.col("msg")).alias("kind")).distinct()
+    return new_message_kinds(import_batch_job(spark, folder), earlier)
+
+
+def reload_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the listed files that a store seeded with the tables holds anew; rows removed and added per file."""
+    t = Tables(spark, folder)
+    return reload_files(_store(spark, t), t.log_files, t.log_lines, OPTIONS)
+
+
+def purge_excluded_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the excluded hosts and apps from a store seeded with the tables; what went per host and app."""
+    return purge_sources(_store(spark, Tables(spark, folder)), OPTIONS.exclude)
+
+
 def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact rows into a new day-partitioned folder and read them back."""
     path = fresh_dir(spark, "facts")

@@ -217,6 +217,19 @@ SELECT file_path, CAST(NULL AS BIGINT), 'unregistered' FROM listed
 WHERE lower(file_path) NOT IN (SELECT lower(file_path) FROM import_ledger)
 """
 
+PURGED_SOURCES = """
+WITH gone AS (
+    SELECT h.name AS host, a.name AS app, 1 AS messages, 0 AS counted
+    FROM msg_fact f LEFT JOIN dim_host h ON h.id = f.id_host LEFT JOIN dim_app a ON a.id = f.id_app
+    UNION ALL
+    SELECT h.name, a.name, 0, c.msg_count
+    FROM msg_daily c LEFT JOIN dim_host h ON h.id = c.id_host LEFT JOIN dim_app a ON a.id = c.id_app
+)
+SELECT host, app, CAST(SUM(messages) AS BIGINT) AS messages, CAST(SUM(counted) AS BIGINT) AS counted
+FROM gone WHERE lower(host) IN ('nas01', 'cron') OR lower(app) IN ('nas01', 'cron')
+GROUP BY host, app
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "message_view": MESSAGE_VIEW,
     "stats_view": STATS_VIEW,
@@ -246,4 +259,5 @@ ORACLE_SQL: dict[str, str] = {
     "discard_incomplete": DISCARD_INCOMPLETE,
     "mark_complete": MARK_COMPLETE,
     "ledger_reconcile": LEDGER_RECONCILE,
+    "purge_excluded_sources": PURGED_SOURCES,
 }

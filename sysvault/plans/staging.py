@@ -1,18 +1,17 @@
 """From raw lines to clean, year-repaired, validated UTC rows.
 
-Lines are parsed and flagged in one narrow projection. One hash exchange on
-file_path then serves the year repair and the per-file validation window.
-Excluded and untimed lines are dropped after it: filtering on parsed fields
-earlier would make Catalyst repeat the whole parsing inside the filter.
+Lines are parsed in one narrow projection, which also drops excluded and untimed
+lines. One hash exchange on file_path then serves the year repair and the
+per-file validation window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ImportOptions
-from ..operators.clean import coerce_ids, excluded, to_utc, violation
+from ..operators.clean import coerce_ids, excluded, flag_files, to_utc, where_once
 from ..operators.parse import parse_messages
 from ..operators.year_repair import repair_year
 from ..session import spread
@@ -23,32 +22,21 @@ STAGED_COLUMNS = [
 ]
 
 
-def keep_flags(lines: DataFrame, options: ImportOptions) -> DataFrame:
-    """Parsed rows with ids coerced and _keep: not excluded and timed."""
+def timed_rows(lines: DataFrame, options: ImportOptions) -> DataFrame:
+    """Parsed rows that survive exclusions and carry a timestamp, ids coerced."""
     parsed = coerce_ids(parse_messages(spread(lines), options.default_year))
-    keep = ~excluded(options.exclude) & F.col("local_ts").isNotNull()
-    return parsed.select(
+    return where_once(parsed, ~excluded(options.exclude) & F.col("local_ts").isNotNull()).select(
         "file_path", "line_no", "facility", "severity", "local_ts", "offset_min",
-        "host", "app", "pid", "msg_id", "msg", "payload_type", keep.alias("_keep"),
+        "host", "app", "pid", "msg_id", "msg", "payload_type",
     )
 
 
-def timed_rows(lines: DataFrame, options: ImportOptions) -> DataFrame:
-    """Parsed rows that survive exclusions and carry a timestamp, ids coerced."""
-    return keep_flags(lines, options).where("_keep").drop("_keep")
-
-
 def repaired_rows(lines: DataFrame, options: ImportOptions) -> DataFrame:
     """Timed rows after year repair and UTC conversion, with reason and file_rejected flags.
 
     Rows whose repaired date does not exist have rule 'rejected' and NULL created_on.
     """
-    repaired = repair_year(keep_flags(lines, options), keep_col="_keep")
-    w = Window.partitionBy("file_path")
-    flagged = repaired.withColumn("reason", violation()).withColumn(
-        "file_rejected", F.coalesce(F.max(F.col("_keep") & F.col("reason").isNotNull()).over(w), F.lit(False))
-    )
-    return to_utc(flagged.where("_keep").drop("_keep"))
+    return to_utc(flag_files(repair_year(timed_rows(lines, options))))
 
 
 def batch_rows(lines: DataFrame, options: ImportOptions) -> DataFrame:

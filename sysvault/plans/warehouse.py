@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dimensions import message_view, stats_view
 from ..sources import storage
 from ..sources.tables import DIMENSIONS
 
@@ -108,6 +109,16 @@ class Warehouse:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         return reader.parquet(f"{self.root}/facts").where(self.parts_filter(parts))
 
+    def register_views(self) -> None:
+        """The store's two user views, for SQL: v_syslog_msg (messages) and v_syslog_msg_stat (daily counts).
+
+        They show the newest commit; register again after an import.
+        """
+        b = self.committed()
+        dims = self.dims(b)
+        message_view(self.facts(b), dims).createOrReplaceTempView("v_syslog_msg")
+        stats_view(self.table("counts", b), dims["host"], dims["app"]).createOrReplaceTempView("v_syslog_msg_stat")
+
     # ----- writes
     def write_state(self, b: int, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.state_dir(b)}/{name}"
@@ -117,25 +128,45 @@ class Warehouse:
     def write_facts(self, b: int, facts: DataFrame) -> None:
         """Append fact rows as batch b, one folder per UTC day.
 
-        Range partitioning on (day, id_host, created_on) spreads a busy day over
-        several tasks and leaves each task with few day folders; the sort gives
-        Parquet min/max statistics that skip row groups for host and time filters.
+        Spark gathers each day and sizes the tasks by bytes: small days share a
+        task, a busy day is split over several. The sort gives Parquet min/max
+        statistics that skip row groups for host and time filters.
         """
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         out = (
             facts.withColumn("day", F.to_date("created_on"))
-            .withColumn("batch", F.lit(b))
-            .repartitionByRange(n, "day", "id_host", "created_on")
+            .hint("rebalance", "day")
             .sortWithinPartitions("day", "id_host", "id_app", "created_on")
         )
-        out.select(*FACT_COLUMNS, "day", "batch").write.mode("append").partitionBy("day", "batch").parquet(
-            f"{self.root}/facts"
-        )
+        self.add_facts(b, out)
+
+    def add_facts(self, b: int, rows: DataFrame) -> None:
+        """Write rows that have their day as batch b, in the order and partitions they are in."""
+        rows.withColumn("batch", F.lit(b)).select(*FACT_COLUMNS, "day", "batch").write.mode("append").partitionBy(
+            "day", "batch"
+        ).parquet(f"{self.root}/facts")
         # The folders this write made, from the listing (re-running the plan for its days would redo the work).
         for d in storage.children(self.spark, f"{self.root}/facts"):
             if d.startswith("day=") and storage.exists(self.spark, f"{self.root}/facts/{d}/batch={b}"):
                 self.made.add(f"{self.root}/facts/{d}/batch={b}")
 
+    def without(self, parts: list[tuple], keep) -> list[tuple]:
+        """The live partitions once rows are gone: keep(facts) gives the rows that stay.
+
+        Only partitions that lose a row are written again, under a new batch number.
+        """
+        facts = self.facts(parts=parts)
+        count = F.count("*").alias("n")
+        before = {(r["day"], r["batch"]): r["n"] for r in facts.groupBy("day", "batch").agg(count).collect()}
+        after = {(r["day"], r["batch"]): r["n"] for r in keep(facts).groupBy("day", "batch").agg(count).collect()}
+        changed = [p for p, n in before.items() if after.get(p, 0) < n]
+        if not changed:
+            return parts
+        left = sorted({p[0] for p in changed if p in after})
+        b = self.reserve()
+        if left:
+            self.write_facts(b, keep(self.facts(parts=changed)).drop("day", "batch"))
+        return sorted((set(parts) - set(changed)) | {(d, b) for d in left})
+
     def commit(self, b: int) -> None:
         storage.touch(self.spark, f"{self.state_dir(b)}/_COMMITTED")
 
@@ -157,6 +188,11 @@ class Warehouse:
                 storage.remove_tree(self.spark, path)
         return gone
 
+    def drop_state(self, b: int, name: str) -> None:
+        """Remove a working table that this run wrote for batch b."""
+        if self.state_dir(b) in self.made:
+            storage.remove_tree(self.spark, f"{self.state_dir(b)}/{name}")
+
     # ----- seeding
     @classmethod
     def create(

@@ -65,13 +65,11 @@ def materialize(df, name: str):
 
 
 def spread(df):
-    """Round-robin df over the cluster's cores when its scan yields fewer partitions.
+    """Round-robin df over the cluster's cores when it is read from fewer files than there are cores.
 
-    Large inputs arrive as many files and row groups and pass through
-    unchanged; a small table stored as one row group would otherwise be
-    parsed by a single task.
+    Large inputs arrive as many files and pass through unchanged; a small table
+    stored as one row group would otherwise be parsed by a single task. The
+    files come from the scan's own listing, so no job runs here.
     """
     n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n)
+    return df.repartition(n) if 0 < len(df.inputFiles()) < n else df

@@ -22,15 +22,33 @@ def qualifying_files(listing: DataFrame, ledger: DataFrame, pattern_filter) -> D
     )
 
 
+def dealt_with(hashed: DataFrame, before: DataFrame, taken: DataFrame) -> DataFrame:
+    """The files that an import has dealt with, so that later runs need not look at them.
+
+    hashed: non-empty files with file_hash; before: complete ledger rows as of the
+    import's start; taken: its files (file_hash, rejected). A file is dealt with if
+    its path (any case) or fingerprint was known, or if the file that was loaded
+    for its fingerprint was valid.
+    """
+    paths = before.select(F.lower("file_path").alias("_lp")).distinct().withColumn("_path", F.lit(True))
+    hashes = before.select("file_hash").union(taken.where("not rejected").select("file_hash")).distinct()
+    known = hashed.withColumn("_lp", F.lower("file_path")).join(paths, "_lp", "left")
+    known = known.join(hashes.withColumn("_hash", F.lit(True)), "file_hash", "left")
+    return known.where(F.col("_path") | F.col("_hash")).select("file_path", "size_bytes")
+
+
 def archive_files(spark: SparkSession, lines: DataFrame, files: DataFrame, out_root: str, work: str) -> DataFrame:
     """Write `<out_root><file_path>.gz` for each file: its lines in order, each followed by LF.
 
     Spark's text writer compresses each file's lines (one task per file,
     streamed, sorted by line_no) into a folder of `work`; each finished part
     is then moved next to its siblings under out_root. Sources are never
-    touched, and a file that gets no whole archive raises an error. Returns (file_path, archive_path, lines, size_bytes), the line
-    count read back from the archive itself.
+    touched, and a file that gets no whole archive raises an error. Returns
+    (file_path, archive_path, lines, size_bytes), the line count read back from
+    the archive itself.
     """
+    if "raw" in lines.columns:  # lines read from files: archive their bytes, not the cleaned text
+        lines = lines.withColumn("line", F.col("raw").cast("string"))
     sel = lines.join(files.select("file_path"), "file_path", "left_semi")
     (
         sel.repartition("file_path")

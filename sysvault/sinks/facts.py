@@ -25,9 +25,8 @@ def write_partitioned(facts: DataFrame, path: str, batch: str) -> list:
     Returns the days written.
     """
     out = facts.withColumn("day", F.to_date("created_on")).withColumn("batch", F.lit(batch))
-    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.repartitionByRange(n, "day", "id_host", "created_on")
+        out.hint("rebalance", "day")
         .sortWithinPartitions("day", "id_host", "created_on")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

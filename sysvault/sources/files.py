@@ -7,10 +7,12 @@ followed by LF, in UTF-8.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import BOM, takes_file
+from ..functions.text import BOM, takes_file, without_archives
 
 LINES_SCHEMA = "file_path string, line_no bigint, line string"
 
@@ -30,6 +32,7 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "syslog_*") ->
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", without_archives(pattern))
         .load(folder)
         .select(
             plain_path(F.col("_metadata.file_path")).alias("file_path"),
@@ -41,32 +44,39 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "syslog_*") ->
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Give text-scan rows their 1-based position in the file.
+    """Give text-scan rows their 1-based position in the file: (file_path, line_no, line, raw).
 
     raw has (file_path, block_start, seq, line) where seq is a
     monotonically_increasing_id taken directly on the scan, so ordering by
     (block_start, seq) within a file is file order even when one file is split
-    across tasks.
+    across tasks. The column raw keeps the line's bytes as they are in the file.
     """
     w = Window.partitionBy("file_path").orderBy("block_start", "seq")
     numbered = raw.withColumn("line_no", F.row_number().over(w).cast("bigint"))
     line = F.regexp_replace(F.col("line"), r"\r\z", "")
     line = F.when(F.col("line_no") == 1, F.regexp_replace(line, "^" + BOM, "")).otherwise(line)
-    return numbered.select("file_path", "line_no", line.alias("line"))
+    sizes = [c for c in ["file_size"] if c in raw.columns]
+    return numbered.select("file_path", "line_no", line.alias("line"), F.col("line").cast("binary").alias("raw"), *sizes)
 
 
-def scan_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Text scan of files split on LF only, with the columns that restore line order."""
-    reader = spark.read.format("text").option("lineSep", "\n").schema("value string")
-    df = reader.load(paths) if isinstance(paths, str) else reader.load(list(paths))
+def _scanned(df: DataFrame) -> DataFrame:
     return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
 
 
+def scan_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Text scan of files split on LF only, with the columns that restore line order.
+
+    Characters that a glob would interpret are escaped: each path is one file.
+    """
+    escaped = [re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in paths]
+    return _scanned(spark.read.format("text").option("lineSep", "\n").schema("value string").load(escaped))
+
+
 SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
@@ -82,61 +92,68 @@ def plain_path(uri):
 def scan_folder(spark: SparkSession, folder: str, pattern: str = "syslog_*") -> DataFrame:
     """Text scan of every file under folder (recursively) whose name matches pattern.
 
-    The name filter is applied while listing, so other files are never opened.
-    file_path is the plain path; block_start and seq restore line order.
+    The name filter is applied while listing, so other files, archives among
+    them, are never opened.
     """
-    df = (
-        spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern).schema("value string").load(folder)
-    )
-    return df.select(
-        plain_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value").alias("line"),
-    )
+    reader = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return _scanned(reader.option("pathGlobFilter", without_archives(pattern)).schema("value string").load(folder))
 
 
 def read_listed_lines(spark: SparkSession, folder: str, listing: DataFrame, pattern: str = "syslog_*") -> DataFrame:
-    """(file_path, line_no, line) of the files under folder that the listing takes.
+    """Numbered lines of the files under folder that the listing takes.
 
-    listing holds plain paths (as `plain_path` gives them). No path list passes
-    through the driver: the scan is filtered by a semi-join on the path, then
-    numbered per file.
+    listing holds plain paths (as `plain_path` gives them). The folder's matching
+    files are scanned and filtered by a semi-join on the path, which suits a
+    listing that takes most of them; `read_lines` opens the named files only.
     """
     raw = scan_folder(spark, folder, pattern).join(listing.select("file_path"), "file_path", "left_semi")
     return number_lines(raw)
 
 
-def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """One row per text line of the files: (file_path, line_no, line).
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per text line of the files: (file_path, line_no, line, raw).
 
     The line loses its LF, one trailing CR, and a U+FEFF that opens the file;
-    empty lines are rows; other bytes pass unchanged.
+    empty lines are rows; other bytes pass unchanged. No other file is opened.
     """
+    if not paths:
+        return spark.createDataFrame([], LINES_SCHEMA + ", raw binary")
     return number_lines(scan_text(spark, paths))
 
 
+BLOCK = 64  # lines whose lengths are added up together while looking for the end of a prefix
+
+
 def fingerprint_files(files: DataFrame, lines: DataFrame, prefix_bytes: int | None = 32768) -> DataFrame:
     """Add file_hash: lower-case hex SHA-1 of each file's first prefix_bytes bytes.
 
-    Only the first prefix_bytes lines can start inside the prefix (every line
-    takes at least its LF), so the scan keeps those alone, then each line is
-    cut at the prefix end. Per file that leaves at most prefix_bytes bytes to
-    concatenate, whatever the file's size. prefix_bytes=None hashes whole files.
+    Lines read from files carry their bytes in the column raw, and the listed size
+    tells whether the last line ends in LF. Lines of a table are hashed as they
+    are, each followed by LF.
+
+    The lengths of blocks of lines, added up before any shuffle, tell which block
+    holds the end of the prefix. Only the lines up to there are gathered, so a
+    file costs little more than prefix_bytes whatever its size.
+    prefix_bytes=None hashes whole files.
     """
-    sel = lines.join(files.select("file_path"), "file_path", "left_semi")
+    from_files = "raw" in lines.columns
+    size = ["size_bytes"] if from_files else []
+    content = F.col("raw") if from_files else F.col("line").cast("binary")
+    sel = lines.select("file_path", "line_no", content.alias("bytes")).withColumn("_block", F.floor((F.col("line_no") - 1) / BLOCK))
+    sel = sel.join(files.select("file_path", *size), "file_path", "left_semi" if not size else "inner")
+    limit = F.lit(prefix_bytes if prefix_bytes is not None else (1 << 31) - 1)
+    if from_files:
+        limit = F.least(limit, F.col("size_bytes"))
     if prefix_bytes is not None:
-        sel = sel.where(F.col("line_no") <= prefix_bytes)
-    b = F.concat(F.encode(F.col("line"), "UTF-8"), F.unhex(F.lit("0A")))
-    sized = sel.select("file_path", "line_no", b.alias("bytes"))
-    if prefix_bytes is not None:
-        w = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-        sized = sized.withColumn("start", F.coalesce(F.sum(F.octet_length("bytes")).over(w), F.lit(0)))
-        sized = sized.where(F.col("start") < prefix_bytes).withColumn(
-            "bytes", F.substring(F.col("bytes"), F.lit(1), F.lit(prefix_bytes) - F.col("start"))
-        )
-    parts = F.array_sort(F.collect_list(F.struct("line_no", F.hex("bytes").alias("hex"))))
-    prefix = F.unhex(F.array_join(F.transform(parts, lambda x: x["hex"]), ""))
-    hashes = sized.groupBy("file_path").agg(F.sha1(prefix).alias("file_hash"))
+        near = sel.where(F.col("line_no") <= prefix_bytes)  # every line takes at least its LF
+        sums = near.groupBy("file_path", "_block").agg(F.sum(F.octet_length("bytes") + 1).alias("n"))
+        before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        begun = sums.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where(F.col("before") < prefix_bytes)
+        ends = begun.groupBy("file_path").agg(F.max("_block").alias("_last"))
+        sel = near.join(ends, "file_path").where(F.col("_block") <= F.col("_last"))
+    cut = F.concat(F.substring("bytes", 1, prefix_bytes) if prefix_bytes is not None else F.col("bytes"), F.unhex(F.lit("0A")))
+    parts = F.array_sort(F.collect_list(F.struct("line_no", F.hex(cut).alias("hex"))))
+    whole = F.unhex(F.array_join(F.transform(parts, lambda x: x["hex"]), ""))
+    texts = sel.groupBy("file_path", *size).agg(whole.alias("_text"))
+    hashes = texts.select("file_path", F.sha1(F.substring(F.col("_text"), F.lit(1), limit.cast("int"))).alias("file_hash"))
     return files.join(hashes, "file_path", "left")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sysvault.plans.jobs import NOW, OPTIONS
-from sysvault.plans.upkeep import add_names, add_pending_counts, clear_incomplete, complete_files, register_new_files
+from sysvault.plans.upkeep import add_names, add_pending_counts, clear_incomplete, complete_files, purge_sources, register_new_files, reload_files
 from sysvault.plans.warehouse import Warehouse
 from sysvault.session import fresh_dir
 from sysvault.sources.tables import Tables
@@ -53,3 +53,28 @@ def test_registered_files_and_names_are_stored(spark, store):
     add_names(wh, row)
     after = {(r.id, r.name) for r in wh.dims()["host"].collect()}
     assert before < after and {n for _, n in after - before} == {"made-up-host"}
+
+
+def test_purged_sources_stay_away(store):
+    t, wh = store
+    facts, counted = wh.facts().count(), wh.table("counts").agg(F.sum("msg_count")).first()[0]
+    gone = purge_sources(wh, OPTIONS.exclude).agg(F.sum("messages"), F.sum("counted")).first()
+    assert gone[0] > 0
+    assert wh.facts().count() == facts - gone[0]
+    assert wh.table("counts").agg(F.sum("msg_count")).first()[0] == counted - gone[1]
+    assert purge_sources(wh, OPTIONS.exclude).count() == 0
+
+
+def test_reload_replaces_only_its_files(store):
+    t, wh = store
+    before = {r["id_file"]: r["count"] for r in wh.facts().groupBy("id_file").count().collect()}
+    done = {r["id"]: r["file_path"].lower() for r in t.import_ledger.where("is_complete").collect()}
+    out = {r["file_path"]: r for r in reload_files(wh, t.log_files, t.log_lines, OPTIONS).collect()}
+    again = {p.lower() for p in out}
+    assert sum(r["removed"] for r in out.values()) == sum(n for i, n in before.items() if done.get(i) in again)
+    days = set(wh.live_days())
+    stay = {i for i, p in done.items() if p not in again}
+    kept = {r["id_file"]: r["count"] for r in wh.facts().where("line_no is null").groupBy("id_file").count().collect()}
+    expected = t.msg_fact.where(F.col("id_file").isin(list(stay)) & F.col("day").isin(list(days))).groupBy("id_file").count()
+    assert kept == {r["id_file"]: r["count"] for r in expected.collect()}
+    assert wh.facts().where("line_no is not null").count() == sum(r["added"] for r in out.values()) > 0
