@@ -151,6 +151,7 @@ def import_folder(wh: Warehouse, folder: str, options: ImportOptions) -> BatchRe
     """Load the new files under a folder. Files whose path the store knows are not opened.
 
     The driver holds the paths of the new files, as any scan's file listing does.
+    The folder must lie in the session's default file system, since the store keeps plain paths.
     """
     listing = list_folder(wh.spark, folder, options.pattern)
     new = candidate_files(listing, wh.table("ledger").where("is_complete"), options)
