@@ -20,10 +20,12 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 BASE = ("assign", "access", "hex")
+#: Names of secret keys, unless the value is an access key id, which is no secret.
+SECRET_KEY = r"""(?:secret[_-]?(?:access[_-]?)?key|access[_-]?key)(?!["']?\x20*[:=]\x20*["']?(?-i:AKIA[A-Z0-9]{12}))"""
 #: Parts that say little alone: who, with what, where.
 WEAK = {
     "identifier": r"""(?<![A-Za-z])(?i:(?:access|account|client|tenant|user)[_-]?(?:key[_-]?)?(?:id|name))["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
-    "credential": r"""(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|secret|auth[_-]?key|private[_-]?key)["']?\x20*[:=]\x20*["']?[^\s"']{4,}""",
+    "credential": rf"""(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|secret|{SECRET_KEY}|auth[_-]?key|private[_-]?key)["']?\x20*[:=]\x20*["']?[^\s"']{{4,}}""",
     "endpoint": r"""(?:(?i:https?|ftp|jdbc:[a-z]+|mongodb|redis|amqp)://[^\s"'<>]{4,}|(?<![A-Za-z])(?i:host|hostname|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,})""",
 }
 SCOPE = 400  # characters between the parts of one credential
