@@ -1,6 +1,6 @@
-"""Ready-made jobs over a folder with the tables documents and labels.
+"""Ready-made jobs over a folder with the tables documents, labels and embeddings.
 
-Each takes (spark, folder) and returns one row per document, with digests in
+Each takes (spark, folder) and returns a result for every row of its table, with digests in
 place of long lists so that two runs or two systems are easily compared.
 """
 
@@ -20,6 +20,8 @@ from .quality_cnn import score_quality
 from .quality_rules import filter_by_rules
 from .secret_scan import BASE, scan_secrets
 from .sharding import kd_shards
+from .simhash import simhash_groups
+from .whitening import whiten
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -79,3 +81,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     found = find_personal_data(_table(spark, folder, "documents"))
     return found.select("doc_id", *(f"n_{k}" for k in KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of those with similar ones."""
+    return simhash_groups(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight leading components, scaled to unit variance."""
+    white = whiten(_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
