@@ -8,10 +8,10 @@ bits. Two texts are linked when their fingerprints differ in few bits:
 2. Each fingerprint is indexed under every variant of its segments with one bit
    left out. The fingerprints of a linked pair share a variant, so an equality join
    finds them; counting the differing bits then decides.
-3. Near copies of one text fill the same variants. The members of a variant are first
-   compared with its most central one, which belongs to the fullest variants. What
-   is linked then forms components, and only pairs between components remain
-   to be compared. So a large group costs about a star, and no link is lost.
+3. Near copies of one text fill the same variants. The members of a crowded variant are
+   first compared with its most central one, which belongs to the fullest variants. What is
+   linked then forms components. Variants within one component are done, and in the others only
+   pairs between components can add a link. So a large group costs about a star, and no link is lost.
 
 Equal fingerprints are one node of the graph, whatever number of texts they stand for.
 
@@ -37,6 +37,7 @@ from .components import connected_components
 BITS = 64
 WIDTH = 4
 SEED = 42
+CROWD = 16  # members from which a variant is first compared with its central one
 _PIECE = 1 << 15  # shingles whose bits are counted in one go
 
 
@@ -82,21 +83,24 @@ def _apart(a: str, b: str) -> Column:
 def _linked_prints(prints: DataFrame, bits: int) -> DataFrame:
     """(id, component) of all fingerprints in prints(print) that are linked with another."""
     variants = F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in _segment_masks(bits)])
-    posted = prints.select("print", F.posexplode(variants).alias("bit", "rest"))
-    shared = posted.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1")
-    score = F.sum("n").over(Window.partitionBy("print"))
-    posted = materialize(posted.join(shared, ["bit", "rest"]).select("bit", "rest", "print", score.alias("score")), "variants")
+    key = ["bit", "rest"]
+
+    def post(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(variants).alias(*key))
 
-    heads = posted.groupBy("bit", "rest").agg(F.max(F.struct("score", "print"))["print"].alias("head"))
-    stars = posted.join(heads, ["bit", "rest"]).where((F.col("print") != F.col("head")) & (_apart("print", "head") <= bits))
+    crowded = post(prints).groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") >= CROWD)
+    score = F.sum("n").over(Window.partitionBy("print"))
+    crowds = materialize(post(prints).join(crowded, key).select(*key, "print", score.alias("score")), "crowds")
+    heads = crowds.groupBy(*key).agg(F.max(F.struct("score", "print"))["print"].alias("head"))
+    stars = crowds.join(heads, key).where((F.col("print") != F.col("head")) & (_apart("print", "head") <= bits))
     grouped = materialize(connected_components(stars.select(F.col("print").alias("a"), F.col("head").alias("b"))), "components")
 
-    labelled = posted.join(grouped.withColumnRenamed("id", "print"), "print", "left")
-    labelled = labelled.select("bit", "rest", "print", F.coalesce("component", "print").alias("component"))
-    several = labelled.groupBy("bit", "rest").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    still = materialize(labelled.join(several.select("bit", "rest"), ["bit", "rest"]), "open-variants")
-    a, b = (still.select("bit", "rest", F.col("print").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-    across = a.join(b, ["bit", "rest"]).where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & (_apart("a", "b") <= bits))
+    labelled = prints.join(grouped.withColumnRenamed("id", "print"), "print", "left")
+    labelled = materialize(labelled.select("print", F.coalesce("component", "print").alias("component")), "labelled")
+    whole = crowds.join(labelled, "print").groupBy(*key).agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    still = post(labelled).join(whole.where("x = y").select(*key), key, "left_anti")
+    a, b = (still.select(*key, F.col("print").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    across = a.join(b, key).where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & (_apart("a", "b") <= bits))
     return connected_components(across.select("a", "b").union(grouped.select("id", "component")))
 
 
