@@ -15,6 +15,7 @@ class ImportOptions:
     max_days: how many distinct UTC days of messages the fact table keeps.
     prefix_bytes: how many leading bytes identify a file (None hashes whole files).
     now: ledger time stamp; None means the current time.
+    recent: how many of the newest imports are looked through before the whole ledger (None: none).
     default_year: year for RFC 3164 lines of files whose name carries none.
     """
 
@@ -23,6 +24,7 @@ class ImportOptions:
     max_days: int = 90
     prefix_bytes: int | None = 32768
     now: dt.datetime | None = None
+    recent: int | None = None
     default_year: int = 2025
 
     def __post_init__(self):

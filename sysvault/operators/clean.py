@@ -63,15 +63,10 @@ def to_utc(parsed: DataFrame) -> DataFrame:
 
 
 def violation() -> Column:
-    """Why a staging row breaks a not-null or length limit, NULL when it does not."""
-    c = None
-    for name in NOT_NULL:
-        cond = F.col(name).isNull()
-        c = F.when(cond, F.lit(f"{name} is null")) if c is None else c.when(cond, F.lit(f"{name} is null"))
-    for name, n in LIMITS.items():
-        cond = F.coalesce(F.length(F.col(name)) > n, F.lit(False))
-        c = c.when(cond, F.lit(f"{name} longer than {n}"))
-    return c
+    """Why a staging row breaks a not-null or length limit (no_host, long_msg, ...), NULL when it does not."""
+    checks = [(F.col(name).isNull(), f"no_{name}") for name in NOT_NULL]
+    checks += [(F.coalesce(F.length(F.col(name)) > n, F.lit(False)), f"long_{name}") for name, n in LIMITS.items()]
+    return F.coalesce(*[F.when(broken, F.lit(reason)) for broken, reason in checks])
 
 
 def flag_files(rows: DataFrame) -> DataFrame:

@@ -45,8 +45,11 @@ def lower_counts(counts: DataFrame, removed: DataFrame) -> DataFrame:
     return counts.join(r, same, "left").select("id", *KEY, left.cast("bigint").alias("msg_count"))
 
 
-def merge_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
-    """Stored counts plus delta per key (NULL app equal to NULL app); new keys get new ids."""
+def merge_counts(counts: DataFrame, delta: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Stored counts plus delta per key (NULL app equal to NULL app); new keys get new ids.
+
+    known: all stored counts, if counts holds only those of the days in delta. New ids lie above theirs.
+    """
     s = counts.select(
         F.col("id").alias("_sid"), *[F.col(k).alias(f"_s_{k}") for k in KEY], F.col("msg_count").alias("_sc")
     )
@@ -58,7 +61,7 @@ def merge_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
     key_cols = [F.coalesce(F.col(f"_s_{k}"), F.col(k)).alias(k) for k in KEY]
     total = (F.coalesce(F.col("_sc"), F.lit(0)) + F.coalesce(F.col("msg_count"), F.lit(0))).alias("msg_count")
     merged = j.select(F.col("_sid"), *key_cols, total)
-    base = F.coalesce(counts.agg(F.max("id")).scalar(), F.lit(0))
+    base = F.coalesce((counts if known is None else known).agg(F.max("id")).scalar(), F.lit(0))
     fresh = merged.where(F.col("_sid").isNull())
     fresh = number_rows(fresh, KEY, base).select(F.col("id").cast("bigint"), *KEY, "msg_count")
     kept = merged.where(F.col("_sid").isNotNull()).select(F.col("_sid").cast("bigint").alias("id"), *KEY, "msg_count")

@@ -19,8 +19,8 @@ from .numbering import number_rows
 VIEW_COLUMNS = ["created_on", "facility", "severity", "host", "app", "pid", "msg_id", "msg", "payload_type"]
 
 
-def upsert_dimension(dim: DataFrame, names: DataFrame, column: str = "name") -> DataFrame:
-    """The dictionary plus each unseen non-NULL name once; existing ids never change."""
+def unseen_names(dim: DataFrame, names: DataFrame, column: str = "name") -> DataFrame:
+    """Each non-NULL name that the dictionary lacks, once, with a new id."""
     new = (
         names.select(F.col(column).alias("name"))
         .where(F.col("name").isNotNull())
@@ -28,8 +28,12 @@ def upsert_dimension(dim: DataFrame, names: DataFrame, column: str = "name") ->
         .join(dim.select("name"), "name", "left_anti")
     )
     base = F.coalesce(dim.agg(F.max("id")).scalar(), F.lit(0))
-    new = number_rows(new, ["name"], base).select(F.col("id").cast("int"), "name")
-    return dim.select("id", "name").unionByName(new)
+    return number_rows(new, ["name"], base).select(F.col("id").cast("int"), "name")
+
+
+def upsert_dimension(dim: DataFrame, names: DataFrame, column: str = "name") -> DataFrame:
+    """The dictionary plus each unseen non-NULL name once; existing ids never change."""
+    return dim.select("id", "name").unionByName(unseen_names(dim, names, column))
 
 
 def upsert_dimensions(dims: dict[str, DataFrame], rows: DataFrame) -> dict[str, DataFrame]:

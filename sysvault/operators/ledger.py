@@ -16,10 +16,18 @@ def _lower_path(df: DataFrame, name: str = "_lp") -> DataFrame:
     return df.withColumn(name, F.lower(F.col("file_path")))
 
 
-def skip_imported_paths(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Files whose path matches no ledger path ignoring case (complete or pending)."""
+def skip_imported_paths(files: DataFrame, ledger: DataFrame, recent: int | None = None) -> DataFrame:
+    """Files whose path matches no ledger path ignoring case (complete or pending).
+
+    recent: so many of the newest imports are left out first, by a broadcast of their
+    paths. A collector folder holds mostly files that were just imported, so few are left for the join with
+    the whole ledger. The result is the same.
+    """
     known = ledger.select(F.lower(F.col("file_path")).alias("_lp")).distinct()
-    return _lower_path(files).join(known, "_lp", "left_anti").drop("_lp")
+    files = _lower_path(files)
+    if recent:
+        files = files.join(F.broadcast(_lower_path(recent_imports(ledger, recent)).select("_lp")), "_lp", "left_anti")
+    return files.join(known, "_lp", "left_anti").drop("_lp")
 
 
 def recent_imports(ledger: DataFrame, n: int = 100) -> DataFrame:

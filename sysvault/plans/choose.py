@@ -14,7 +14,7 @@ from ..sources.files import discover_files, drop_empty_files, fingerprint_files
 
 def candidate_files(listing: DataFrame, ledger: DataFrame, options: ImportOptions) -> DataFrame:
     """Listed files matching the pattern, not `.gz`, non-empty, path not in the ledger (any case)."""
-    return skip_imported_paths(drop_empty_files(discover_files(listing, options.pattern)), ledger)
+    return skip_imported_paths(drop_empty_files(discover_files(listing, options.pattern)), ledger, options.recent)
 
 
 def choose_files(
@@ -25,9 +25,11 @@ def choose_files(
     Fingerprints are computed for new paths only. Per fingerprint the smallest
     path is registered, and only that very path loads. So renamed copies of
     finished files and duplicates within the batch load nothing, even when two
-    paths differ in letter case alone.
+    paths differ in letter case alone. A listing that has its file_hash already is taken as it is.
     """
-    hashed = fingerprint_files(candidate_files(listing, ledger, options), lines, options.prefix_bytes)
+    hashed = candidate_files(listing, ledger, options)
+    if "file_hash" not in listing.columns:
+        hashed = fingerprint_files(hashed, lines, options.prefix_bytes)
     return register_files(ledger, hashed, now)
 
 

@@ -7,9 +7,9 @@ Write order for batch b (one writer at a time):
    holding rows of files that never completed are rewritten without them);
 3. choose and register files, build the staging rows and write them once;
 4. compute the cutoff from the live days and the batch's days;
-5. write dimensions, fact rows (batch b), counts, ledger and live partitions;
-6. commit (marker written last); only then drop the staging rows and the
-   folders of this run that the commit no longer lists.
+5. write new names, fact rows, the counts of the days touched, the ledger rows of the
+   new files, and the rows of rejected files with the reasons;
+6. commit (one file, written last); only then drop the staging rows.
 
 A rerun finds every file already in the ledger and changes nothing; a run
 that stopped before its commit is invisible and its files load again.
@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 from ..config import ImportOptions
 from ..operators.counts import daily_delta, lower_counts, merge_counts
-from ..operators.dimensions import encode_messages, upsert_dimensions
-from ..operators.ledger import mark_complete
+from ..operators.dimensions import encode_messages, unseen_names
+from ..operators.ledger import mark_complete, register_files
 from ..plans.choose import candidate_files, choose_files, to_load
 from ..plans.staging import STAGED_COLUMNS, repaired_rows
-from ..plans.warehouse import META_SCHEMA, Warehouse
+from ..plans.warehouse import Part, Warehouse, join_names, split_names
 from ..session import fresh_dir, materialize
 from ..sinks.archive import archive_files, dealt_with
-from ..sources.files import discover_files, drop_empty_files, fingerprint_files, list_folder, read_lines
+from ..sources.files import discover_files, drop_empty_files, fingerprint_files, hash_file_starts, list_folder, read_lines
 
 
 @dataclass
@@ -50,17 +50,10 @@ def oldest_kept_day(days: list, max_days: int):
     return d[:max_days][-1] if d else None
 
 
-def drop_incomplete(wh: Warehouse, ledger: DataFrame, parts: list[tuple], clean: bool = False) -> tuple[DataFrame, list[tuple]]:
-    """Drop pending ledger rows; rewrite live partitions holding rows of incomplete files.
-
-    A clean store (every live fact row belongs to a complete file, as after any
-    committed import) skips the fact scan: only seeded stores need it.
-    """
-    complete = ledger.where(F.col("is_complete"))
-    if clean:
-        return complete, parts
+def drop_incomplete(wh: Warehouse, complete: DataFrame, parts: list[Part]) -> list[Part]:
+    """The live fact partitions without the rows of files that the complete ledger rows do not name."""
     ids = complete.select(F.col("id").alias("id_file"))
-    return complete, wh.without(parts, lambda facts: facts.join(ids, "id_file", "left_semi"))
+    return wh.without(parts, lambda facts: facts.join(ids, "id_file", "left_semi"))
 
 
 def import_batch(
@@ -71,59 +64,101 @@ def import_batch(
     again: ledger rows (id) of finished files whose messages, counts and ledger
     rows leave the store in the same commit, so that these files load anew.
     """
-    spark = wh.spark
-    now = options.stamp()
-    prev = wh.committed()
-    ledger0 = wh.table("ledger", prev)
-    parts0 = wh.live_parts(prev)
-    counts = wh.table("counts", prev)
-    meta = wh.table("meta", prev).first().asDict()
-    max_id = meta["max_fact_id"]
+    prev = wh.snapshot()
+    complete, parts, gone = wh.table("ledger").where("is_complete"), prev.of("facts"), None
     if again is not None:
-        gone = wh.facts(prev, parts0).join(again.select(F.col("id").alias("id_file")), "id_file", "left_semi")
-        counts = lower_counts(counts, daily_delta(gone))
-        ledger0 = ledger0.join(again.select("id"), "id", "left_anti")
-    ledger, parts = drop_incomplete(wh, ledger0, parts0, bool(meta.get("clean")) and again is None)
+        taken = wh.facts().join(again.select(F.col("id").alias("id_file")), "id_file", "left_semi")
+        gone = materialize(daily_delta(taken), "taken-out")
+        complete = complete.join(again.select("id"), "id", "left_anti")
+    if again is not None or not prev.clean:  # a clean store has no rows of incomplete files
+        parts = drop_incomplete(wh, complete, parts)
     b = wh.reserve()
-    registered = wh.write_state(b, "registered", choose_files(listing, lines, ledger, options, now))
+    registered = wh.work(b, "registered", choose_files(listing, lines, complete, options, options.stamp()))
     chosen = to_load(registered)
-    ledger = ledger.unionByName(registered)
-
     sel = lines.join(chosen.select("file_path"), "file_path", "left_semi")
     rows = repaired_rows(sel, options).where(F.col("rule") != "rejected")
-    rows = wh.write_state(b, "staging", rows.select(*STAGED_COLUMNS, "file_rejected"))
-    staged = rows.where(~F.col("file_rejected")).select(*STAGED_COLUMNS)
-    bad = rows.where("file_rejected").select("file_path").distinct().withColumn("rejected", F.lit(True))
-    files = chosen.join(bad, "file_path", "left").select("file_path", "file_hash", F.coalesce("rejected", F.lit(False)).alias("rejected"))
-    files = wh.write_state(b, "files", files)
+    rows = wh.work(b, "staging", rows.select(*STAGED_COLUMNS, "reason", "file_rejected"))
+
+    bad = rows.where("file_rejected").drop("file_rejected").join(chosen.select("file_path", "file_hash"), "file_path")
+    kept = wh.table("rejected").join(registered.select("file_hash"), "file_hash", "left_anti")  # of files not tried again
+    rejected = wh.write("rejected", b, kept.unionByName(bad))
+    failed = wh.read("rejected", rejected).select("file_path", F.lit(True).alias("rejected")).distinct()
+    files = chosen.join(failed, "file_path", "left").select("file_path", "file_hash", F.coalesce("rejected", F.lit(False)).alias("rejected"))
+    files = wh.work(b, "files", files)
+
+    cutoff = load_rows(
+        wh, b, rows.where(~F.col("file_rejected")).select(*STAGED_COLUMNS), registered, options,
+        complete=complete, parts=parts, gone=gone, rejected=rejected,
+    )
+    wh.drop_work(b, "staging", "registered")
+    return BatchResult(b, cutoff, files)
+
 
+def load_rows(
+    wh: Warehouse, b: int, staged: DataFrame, registered: DataFrame, options: ImportOptions, complete: DataFrame,
+    parts: list[Part], gone: DataFrame | None = None, rejected: list[Part] | None = None,
+) -> dt.date | None:
+    """Load staging rows of registered files and commit them as batch b; the retention cutoff.
+
+    complete: the ledger rows of finished files that stay; parts: the fact folders that stay; gone: daily
+    counts of messages that leave; rejected: the folders of rejected rows, if these change.
+    """
+    prev = wh.snapshot()
     batch_days = [r["d"] for r in staged.select(F.to_date("created_on").alias("d")).distinct().collect()]
-    live_days = sorted({d for d, _ in parts})
-    cutoff = oldest_kept_day(live_days + batch_days, options.max_days)
+    cutoff = oldest_kept_day([d for d, _ in parts] + batch_days, options.max_days)
     retained = staged.where(F.col("created_on") >= F.lit(cutoff).cast("timestamp_ntz")) if cutoff else staged
 
-    dims = {d: wh.write_state(b, f"dim_{d}", t) for d, t in upsert_dimensions(wh.dims(prev), retained).items()}
-    encoded = encode_messages(retained, dims, chosen)
-    facts_new = encoded.select(
-        (F.lit(max_id or 0) + 1 + F.monotonically_increasing_id()).alias("id"),
-        "id_file", "id_facility", "id_severity", "created_on", "id_host", "id_payload_type", "id_app",
-        "pid", "msg_id", "msg", "line_no",
-    )
-    wh.write_facts(b, facts_new)
-    new_days = sorted({d for d in batch_days if cutoff is None or d >= cutoff})
-    written = wh.facts(parts=[(d, b) for d in new_days])
-
-    wh.write_state(b, "counts", merge_counts(counts, daily_delta(written)))
-    wh.write_state(b, "ledger", mark_complete(ledger, written, now))
+    dims = wh.dims()
+    names = wh.extend("names", b, join_names({d: unseen_names(t, retained, d) for d, t in dims.items()}))
+    encoded = encode_messages(retained, split_names(wh.read("names", names)), to_load(registered))
+    encoded = encoded.withColumn("id", F.lit(prev.max_fact_id) + 1 + F.monotonically_increasing_id())
+    new = wh.write_facts(b, encoded)
+    written = wh.facts(parts=new)
+
+    touched = {d for d, _ in new}
+    stored = wh.table("counts")
+    if gone is not None:
+        touched |= {r["date"] for r in gone.select("date").distinct().collect()}
+    touched_counts = wh.table("counts", days=touched)
+    if gone is not None:
+        touched_counts = lower_counts(touched_counts, gone)
+    counts = prev.of("counts")
+    if touched:
+        counts = wh.write_counts(b, merge_counts(touched_counts, daily_delta(written), stored), touched)
+
+    done = mark_complete(registered, written, options.stamp()).withColumn("loaded_in", F.when(F.col("is_complete"), b))
+    changed = {
+        "facts": sorted({p for p in parts if cutoff is None or p[0] >= cutoff} | set(new)),
+        "counts": counts,
+        "names": names,
+        "ledger": wh.extend("ledger", b, done, complete) if gone is None else wh.write("ledger", b, complete.unionByName(done)),
+    }
+    if rejected is not None:
+        changed["rejected"] = rejected
     top = written.agg(F.max("id").alias("m")).first()["m"]
-    wh.write_state(b, "meta", spark.createDataFrame([(max(max_id or 0, top or 0), True)], META_SCHEMA))
-    kept_parts = sorted({p for p in parts if cutoff is None or p[0] >= cutoff} | {(d, b) for d in new_days})
-    wh.write_state(b, "parts", spark.createDataFrame(kept_parts, "day date, batch int"))
-    wh.commit(b)
-    wh.drop_unseen(parts0 + [(d, b) for d in new_days], kept_parts)
-    for name in ["staging", "registered"]:
-        wh.drop_state(b, name)
-    return BatchResult(b, cutoff, files)
+    wh.commit(b, changed, max_fact_id=max(prev.max_fact_id, top or 0), clean=True)
+    return cutoff
+
+
+def recover_rejected(wh: Warehouse, options: ImportOptions) -> DataFrame:
+    """Load the sound rows of rejected files from the store's own record of them, as one commit.
+
+    Returns every recorded row (file_path, line_no, created_on, reason, loaded). Rows with a
+    reason stay out. A file that gains rows is finished, so a second recovery and later imports pass it over.
+    """
+    complete = wh.table("ledger").where("is_complete")
+    rows = wh.table("rejected")
+    unfinished = rows.join(complete.select("file_hash"), "file_hash", "left_anti")
+    b = wh.reserve()
+    files = unfinished.select("file_path", "file_hash").distinct()
+    registered = wh.work(b, "registered", register_files(complete, files, options.stamp()))
+    sound = unfinished.where("reason is null").select(*STAGED_COLUMNS)
+    load_rows(wh, b, sound, registered, options, complete=complete, parts=wh.live_parts())
+    wh.drop_work(b, "registered")
+    paths = wh.table("ledger").where("is_complete").select(F.col("id").alias("id_file"), "file_path")
+    stored = wh.facts().join(paths, "id_file").select("file_path", "line_no", F.lit(True).alias("loaded"))
+    out = rows.join(stored, ["file_path", "line_no"], "left")
+    return out.select("file_path", "line_no", "created_on", "reason", F.coalesce("loaded", F.lit(False)).alias("loaded"))
 
 
 def import_and_archive(
@@ -148,29 +183,45 @@ def import_and_archive(
 
 
 def import_folder(wh: Warehouse, folder: str, options: ImportOptions) -> BatchResult:
-    """Load the new files under a folder. Files whose path the store knows are not opened.
+    """Load the new files under a folder.
 
+    Files whose path the store knows are not opened. Of the others only the start
+    is read at first, so renamed copies of finished files cost no more than that.
     The driver holds the paths of the new files, as any scan's file listing does.
     The folder must lie in the session's default file system, since the store keeps plain paths.
     """
-    listing = list_folder(wh.spark, folder, options.pattern)
-    new = candidate_files(listing, wh.table("ledger").where("is_complete"), options)
-    lines = read_lines(wh.spark, [r["file_path"] for r in new.select("file_path").collect()])
-    return import_batch(wh, listing, lines, options)
+    complete = wh.table("ledger").where("is_complete")
+    new = candidate_files(list_folder(wh.spark, folder, options.pattern), complete, options)
+    new = materialize(hash_file_starts(new, folder, options.prefix_bytes), "new-files")
+    unseen = new.join(complete.select("file_hash"), "file_hash", "left_anti")
+    first = unseen.groupBy("file_hash").agg(F.min("file_path").alias("file_path"))
+    lines = read_lines(wh.spark, [r["file_path"] for r in first.collect()])
+    return import_batch(wh, new, lines, options)
+
+
+def import_moved(wh: Warehouse, listing: DataFrame, lines: DataFrame, options: ImportOptions) -> DataFrame:
+    """Import from a directory that moved, where every path is new and finished files are known by content.
+
+    Returns (file_path, imported_as, rows) of every non-empty collector file: the path under which the
+    ledger already had it, and the rows it added.
+    """
+    hashed = fingerprint_files(drop_empty_files(discover_files(listing, options.pattern)), lines, options.prefix_bytes)
+    done = wh.table("ledger").where("is_complete").groupBy("file_hash").agg(F.min_by("file_path", "id").alias("imported_as"))
+    files = materialize(hashed.join(done, "file_hash", "left"), "moved-files")
+    res = import_batch(wh, files.drop("imported_as"), lines, options)
+    rows = added_rows(wh, res.batch).groupBy("file_path").agg(F.count("*").alias("rows"))
+    return files.join(rows, "file_path", "left").select("file_path", "imported_as", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def added_rows(wh: Warehouse, b: int, since: int | None = None) -> DataFrame:
-    """The fact rows batch b added, with names and the source file path restored.
+    """The stored messages of the files that batch b loaded, with names and the source file path restored.
 
-    With since, the live rows of all files that were loaded after that batch, up to b.
+    With since, those of all files that were loaded after that batch, up to b.
     """
-    parts = [p for p in wh.live_parts(b) if (p[1] == b if since is None else p[1] > since)]
-    facts = wh.facts(b, parts=parts)
-    if since is not None:  # partitions written again for other reasons hold rows of earlier files
-        old = wh.table("ledger", since).where("is_complete").select(F.col("id").alias("id_file"))
-        facts = facts.join(old, "id_file", "left_anti")
-    dims = wh.dims(b)
-    ledger = wh.table("ledger", b).select(F.col("id").alias("id_file"), "file_path")
+    first = b if since is None else since + 1
+    facts = wh.facts(parts=[p for p in wh.live_parts() if p[1] >= first])  # later batches may have written them again
+    dims = wh.dims()
+    ledger = wh.table("ledger").where(F.col("loaded_in").between(first, b)).select(F.col("id").alias("id_file"), "file_path")
     out = facts.join(ledger, "id_file")
     for d in ["facility", "severity", "host", "payload_type"]:
         out = out.join(dims[d].select(F.col("id").alias(f"id_{d}"), F.col("name").alias(d)), f"id_{d}")

@@ -33,15 +33,16 @@ from ..operators.reports import (
 )
 from ..operators.retention import cutoff_value, distinct_days, retention_cutoff
 from ..plans.choose import candidate_files, choose_files, to_load
-from ..plans.importer import added_rows, import_batch, oldest_kept_day
+from ..plans.importer import added_rows, import_batch, oldest_kept_day, recover_rejected
 from ..plans.sequential import sequential_counts
 from ..plans.staging import batch_rows, repaired_rows, staged_rows, timed_rows
 from ..plans.upkeep import (
-    add_names, add_pending_counts, clear_incomplete, complete_files, purge_sources, register_new_files, reload_files,
+    add_names, add_pending_counts, clear_incomplete, complete_files, expire_days, purge_sources, register_new_files,
+    reload_files,
 )
 from ..plans.warehouse import Warehouse
 from ..session import fresh_dir, materialize, spread
-from ..sinks.facts import expire_days, read_partitioned, write_partitioned
+from ..sinks.facts import read_partitioned, write_partitioned
 from ..sources.files import discover_files, drop_empty_files, fingerprint_files
 from ..sources.tables import Tables
 
@@ -528,6 +529,35 @@ def import_then_query_views_job(spark: SparkSession, folder: str) -> DataFrame:
     """)
 
 
+def query_views_between_imports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Open both views once, then ask them for messages per day before, between and after two imports."""
+    t = Tables(spark, folder)
+    wh = _store(spark, t)
+    wh.register_views()
+    answers = None
+    for step, files in enumerate([None, t.log_files.where("file_path like '%/syslog_2024%'"), t.log_files]):
+        if files is not None:
+            import_batch(wh, files, t.log_lines, OPTIONS)
+        answer = spark.sql(f"""
+            SELECT {step} AS step, day, CAST(SUM(stored) AS BIGINT) AS stored, CAST(SUM(counted) AS BIGINT) AS counted
+            FROM (SELECT CAST(created_on AS DATE) AS day, 1 AS stored, 0 AS counted FROM v_syslog_msg
+                  UNION ALL
+                  SELECT date, 0, msg_count FROM v_syslog_msg_stat)
+            GROUP BY day
+        """)
+        answer = materialize(answer, "answer")
+        answers = answer if answers is None else answers.union(answer)
+    return answers
+
+
+def recover_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Import into a store seeded with the tables, then load the sound rows of the files it rejected."""
+    t = Tables(spark, folder)
+    wh = _store(spark, t)
+    import_batch(wh, t.log_files, t.log_lines, OPTIONS)
+    return recover_rejected(wh, OPTIONS)
+
+
 def new_message_kinds_job(spark: SparkSession, folder: str) -> DataFrame:
     """Import new files, then list the kinds of messages their hosts had never logged."""
     t = Tables(spark, folder)
@@ -558,10 +588,8 @@ def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_old_days_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the newest 60 days of a copy of the fact table; remove older day folders."""
-    path = fresh_dir(spark, "facts")
-    write_partitioned(Tables(spark, folder).msg_fact, path, "load-1")
-    return expire_days(spark, path, EXPIRE_DAYS)
+    """Keep the newest 60 days of messages in a store seeded with the tables; every day and whether it stays."""
+    return expire_days(_store(spark, Tables(spark, folder)), EXPIRE_DAYS)
 
 
 def stream_hourly_severity_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources import storage
 from ..sources.files import SCHEME, plain_path
 
@@ -37,12 +41,30 @@ def dealt_with(hashed: DataFrame, before: DataFrame, taken: DataFrame) -> DataFr
     return known.where(F.col("_path") | F.col("_hash")).select("file_path", "size_bytes")
 
 
+def _put_in_place(root: str):
+    """Move each finished part to its archive's path under root."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, target = storage.in_task(root)
+        for batch in batches:
+            for part, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                archive = f"{target}{unquote(part.split('/file_path=')[-1].rsplit('/', 1)[0])}.gz"
+                there = filesystem.get_file_info(archive)
+                moved = filesystem.get_file_info(part).type == pa.fs.FileType.NotFound
+                if not (moved and there.is_file and there.size == size):  # else an earlier attempt of this task did it
+                    filesystem.create_dir(archive.rsplit("/", 1)[0])
+                    filesystem.move(part, archive)
+            yield batch.select([0])
+
+    return run
+
+
 def archive_files(spark: SparkSession, lines: DataFrame, files: DataFrame, out_root: str, work: str) -> DataFrame:
     """Write `<out_root><file_path>.gz` for each file: its lines in order, each followed by LF.
 
     Spark's text writer compresses each file's lines (one task per file,
-    streamed, sorted by line_no) into a folder of `work`; each finished part
-    is then moved next to its siblings under out_root. Sources are never
+    streamed, sorted by line_no) into a folder of `work`. Tasks then move the finished
+    parts next to their siblings under out_root, many at a time. Both folders lie in one file system. Sources are never
     touched, and a file that gets no whole archive raises an error. Returns
     (file_path, archive_path, lines, size_bytes), the line count read back from
     the archive itself.
@@ -58,19 +80,17 @@ def archive_files(spark: SparkSession, lines: DataFrame, files: DataFrame, out_r
         .partitionBy("file_path")
         .text(work)
     )
-    root = out_root.rstrip("/")
-    for d in storage.children(spark, work):
-        if not d.startswith("file_path="):
-            continue
-        path = unquote(d[len("file_path="):])
-        parts = [p for p in storage.children(spark, f"{work}/{d}") if p.startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"{path}: expected one archive, found {len(parts)} parts")
-        if not storage.rename(spark, f"{work}/{d}/{parts[0]}", f"{root}{path}.gz"):
-            raise RuntimeError(f"{path}: its archive could not be moved to {root}{path}.gz")
+    root = storage.qualified(spark, out_root)
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(work)
+    parts = materialize(parts.select(plain_path(F.col("_metadata.file_path")).alias("part"), F.col("length").alias("size")), "archive-parts")
+    split = parts.groupBy(F.regexp_extract("part", "^(.*)/", 1).alias("folder")).count().where("count > 1").first()
+    if split:
+        raise RuntimeError(f"{split['folder']}: expected one archive, found {split['count']} parts")
+    moves = parts.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_put_in_place(root), "part string")
+    materialize(moves, "archives-moved")
     counted = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz").option("lineSep", "\n")
-        .text(root)
+        .schema("value string").text(root)
         .select(plain_path(F.col("_metadata.file_path")).alias("_a"))
         .groupBy("_a").agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -1,28 +1,22 @@
-"""A fact folder partitioned by UTC day, with idempotent batch appends and day retention."""
+"""A fact folder partitioned by UTC day, with idempotent batch appends."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources import storage
-
 FACT_SCHEMA = (
     "id bigint, id_file bigint, id_facility int, id_severity int, created_on timestamp_ntz, "
     "id_host int, id_payload_type int, id_app int, pid int, msg_id int, msg string, day date, batch string"
 )
 
-# Day folders this process wrote, the only ones retention may remove.
-WRITTEN: set[str] = set()
-
 
-def write_partitioned(facts: DataFrame, path: str, batch: str) -> list:
+def write_partitioned(facts: DataFrame, path: str, batch: str) -> None:
     """Append facts as `batch` under path/day=D/batch=B; writing the same batch again replaces it.
 
     Dynamic partition overwrite touches only the (day, batch) folders in the
     data, so a rerun after a stop adds no row twice and other batches stay.
     Every different append needs a batch name of its own.
-    Returns the days written.
     """
     out = facts.withColumn("day", F.to_date("created_on")).withColumn("batch", F.lit(batch))
     (
@@ -33,33 +27,8 @@ def write_partitioned(facts: DataFrame, path: str, batch: str) -> list:
         .partitionBy("day", "batch")
         .parquet(path)
     )
-    days = [r["day"] for r in out.select("day").distinct().collect()]
-    WRITTEN.update(f"{path.rstrip('/')}/day={d}" for d in days)
-    return days
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """The fact rows of a partitioned folder; day comes from the folder names."""
     return spark.read.schema(FACT_SCHEMA).parquet(path).drop("batch")
-
-
-def expire_days(spark: SparkSession, path: str, max_days: int) -> DataFrame:
-    """Keep the newest max_days distinct days; remove the older day folders.
-
-    Returns (day, rows, kept) per day as it was before removal. Only folders
-    written by this process are removed; others are reported but left alone.
-    """
-    facts = read_partitioned(spark, path)
-    per_day = facts.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).collect()
-    days = sorted((r["day"] for r in per_day), reverse=True)
-    cutoff = days[:max_days][-1] if days else None
-    result = spark.createDataFrame(
-        [(r["day"], r["rows"], cutoff is not None and r["day"] >= cutoff) for r in per_day],
-        "day date, rows bigint, kept boolean",
-    )
-    for r in per_day:
-        folder = f"{path.rstrip('/')}/day={r['day']}"
-        if cutoff is not None and r["day"] < cutoff and folder in WRITTEN:
-            storage.remove_tree(spark, folder)
-            WRITTEN.discard(folder)
-    return result

@@ -7,12 +7,16 @@ followed by LF, in UTF-8.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import BOM, takes_file, without_archives
+from . import storage
 
 LINES_SCHEMA = "file_path string, line_no bigint, line string"
 
@@ -121,6 +125,35 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return number_lines(scan_text(spark, paths))
 
 
+def _hash_starts(folder: str, prefix_bytes: int | None):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = storage.in_task(folder)
+        for batch in batches:
+            hashes = []
+            for path in batch.column(0).to_pylist():
+                with filesystem.open_input_file(path) as f:
+                    sha, left = hashlib.sha1(), f.size() if prefix_bytes is None else prefix_bytes
+                    while left > 0 and (piece := f.read(min(left, 1 << 20))):
+                        sha.update(piece)
+                        left -= len(piece)
+                hashes.append(sha.hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.string())], ["file_path", "file_hash"])
+
+    return run
+
+
+def hash_file_starts(files: DataFrame, folder: str, prefix_bytes: int | None = 32768) -> DataFrame:
+    """Add file_hash: the SHA-1 of each file's first prefix_bytes bytes, the only ones read.
+
+    files has plain paths of files in the file system of folder. The tasks open
+    them, so that thousands of small reads run side by side.
+    """
+    spark = files.sparkSession
+    paths = files.select("file_path").repartition(spark.sparkContext.defaultParallelism)
+    hashes = paths.mapInArrow(_hash_starts(storage.qualified(spark, folder), prefix_bytes), "file_path string, file_hash string")
+    return files.join(hashes, "file_path")
+
+
 BLOCK = 64  # lines whose lengths are added up together while looking for the end of a prefix
 
 

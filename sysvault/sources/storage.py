@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +50,20 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     _, d = _fs(spark, dst)
     fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, in the session's default file system if it names none."""
+    fs, p = _fs(spark, path)
+    return re.sub(r"^file:/(?=[^/])", "file:///", str(fs.makeQualified(p).toString())).rstrip("/")
+
+
+def in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a full URI and the path in it, for use inside tasks, where Hadoop's API is out of reach."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time."""
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, millis, -1)
