@@ -232,24 +232,6 @@ def added_rows(wh: Warehouse, b: int, since: int | None = None) -> DataFrame:
     )
 
 
-def sequential_import(wh: Warehouse, listing: DataFrame, lines: DataFrame, options: ImportOptions) -> list[int]:
-    """Import the backlog one collector day at a time, oldest first; each batch commits before the next.
-
-    Batches are the listed collector files grouped by the day in their name
-    (a handful of distinct days, gathered to the driver); retention moves
-    between batches exactly as in daily operation.
-    """
-    from ..functions.text import file_day, takes_file
-
-    named = listing.where(takes_file(F.col("file_path"), options.pattern)).withColumn("_day", file_day(F.col("file_path")))
-    days = sorted(r["_day"] for r in named.select("_day").distinct().collect() if r["_day"] is not None)
-    done = []
-    for d in days:
-        part = named.where(F.col("_day") == F.lit(d)).drop("_day")
-        done.append(import_batch(wh, part, lines, options).batch)
-    return done
-
-
 def daily_delta_rows(rows: DataFrame) -> DataFrame:
     """Rows counted per (UTC day, host name, app name); NULL app is one group."""
     return rows.groupBy(F.to_date("created_on").alias("day"), "host", "app").agg(

@@ -34,7 +34,7 @@ from ..operators.reports import (
 from ..operators.retention import cutoff_value, distinct_days, retention_cutoff
 from ..plans.choose import candidate_files, choose_files, to_load
 from ..plans.importer import added_rows, import_batch, oldest_kept_day, recover_rejected
-from ..plans.sequential import sequential_counts
+from ..plans.sequential import import_by_day
 from ..plans.staging import batch_rows, repaired_rows, staged_rows, timed_rows
 from ..plans.upkeep import (
     add_names, add_pending_counts, clear_incomplete, complete_files, expire_days, purge_sources, register_new_files,
@@ -496,9 +496,10 @@ def cold_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
 def sequential_batch_import_job(spark: SparkSession, folder: str) -> DataFrame:
     """Import the backlog one collector day at a time, oldest first; the resulting daily counts."""
     t = Tables(spark, folder)
-    return sequential_counts(
-        t.log_files, t.log_lines, t.import_ledger, t.msg_fact, t.msg_daily, t.dim("host"), t.dim("app"), OPTIONS
-    )
+    wh = _store(spark, t)
+    import_by_day(wh, t.log_files, t.log_lines, OPTIONS)
+    v = stats_view(wh.table("counts"), wh.dims()["host"], wh.dims()["app"])
+    return v.groupBy("date", "host", "app").agg(F.sum("msg_count").cast("bigint").alias("msg_count"))
 
 
 def import_increment_rerun_job(spark: SparkSession, folder: str) -> DataFrame:

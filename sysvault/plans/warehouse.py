@@ -25,6 +25,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources import storage
 from ..sources.tables import DIMENSIONS
 
@@ -136,12 +137,12 @@ class Warehouse:
             self._read = {b: Snapshot(b, parts, rows[0]["max_fact_id"], rows[0]["clean"])}
         return self._read[b]
 
-    def commit(self, b: int, parts: dict[str, list[Part]], **changes) -> None:
+    def commit(self, b: int, parts: dict[str, list[Part]], prev: Snapshot | None = None, **changes) -> Snapshot:
         """Make batch b the newest commit: the given tables change to the given folders, the others stay.
 
-        The commit is one file, so it is there as a whole or not at all.
+        The commit is one file, so it is there as a whole or not at all. prev: the newest commit, if known.
         """
-        prev = self.snapshot() if self.committed() is not None else Snapshot(b)
+        prev = prev or (self.snapshot() if self.committed() is not None else Snapshot(b))
         new = replace(prev, batch=b, parts={**prev.parts, **parts}, **changes)
         rows = [(name, day, x, new.max_fact_id, new.clean) for name, ps in new.parts.items() for day, x in ps]
         table = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
@@ -149,6 +150,7 @@ class Warehouse:
         self._read = {b: new}
         self.history.append(new)
         self._clean_up()
+        return new
 
     def _clean_up(self) -> None:
         """Remove folders that this run wrote and that its last KEEP commits no longer list."""
@@ -216,6 +218,19 @@ class Warehouse:
         out.partitionBy("day").parquet(folder)
         return [(dt.date.fromisoformat(d[4:]), b) for d in sorted(storage.children(self.spark, folder)) if d.startswith("day=")]
 
+    def write_batches(self, name: str, rows: DataFrame) -> dict[int, list[Part]]:
+        """Write rows of several reserved batches, told by their column batch, at once; each batch's folders."""
+        columns = [c.split() for c in SCHEMAS[name].split(", ")]
+        out = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns])
+        keys = ["batch", "day"] if name in BY_DAY else ["batch"]
+        out = materialize(out, f"{name}-by-batch")
+        found = [tuple(r) for r in out.select(*keys).distinct().collect()]
+        out.repartition(self.spark.sparkContext.defaultParallelism, *keys).write.mode("append").partitionBy(*keys).parquet(f"{self.root}/{name}")
+        parts: dict[int, list[Part]] = {}
+        for b, *day in found:
+            parts.setdefault(b, []).append((day[0] if day else None, b))
+        return parts
+
     def extend(self, name: str, b: int, rows: DataFrame, stored: DataFrame | None = None) -> list[Part]:
         """Add rows to a table without days; many small folders are merged into one on the way.
 
