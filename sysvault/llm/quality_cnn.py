@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDTH = 4
+STRETCHES, STRETCH_BYTES = 32, 2048  # what training sees of a very long text; scoring reads all of it
 CHUNK = 256
 _PIECE = 1 << 17
 
@@ -112,6 +113,14 @@ def fit(texts: list[bytes], good: np.ndarray, filters: int = 12, epochs: int = 1
     return net
 
 
+def _stretches(text: Column) -> Column:
+    """The whole text up to STRETCHES x STRETCH_BYTES bytes; of a longer one, STRETCHES stretches spread evenly from its start to its end."""
+    size = F.octet_length(text)
+    starts = [1 + F.floor((size - STRETCH_BYTES) * i / (STRETCHES - 1)).cast("int") for i in range(STRETCHES)]
+    spread = F.concat(*[F.substring(text, at, F.lit(STRETCH_BYTES)) for at in starts])
+    return F.when(size <= STRETCHES * STRETCH_BYTES, text).otherwise(spread)
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, allowed: Column, per_label: int, id_col: str, text_col: str, label_col: str) -> tuple[list[bytes], np.ndarray]:
     """Texts and labels of at most per_label documents of either label, chosen by id hash."""
     spark = docs.sparkSession
@@ -120,8 +129,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, allowed: Column, per_lab
         some = labels.where((F.col(label_col) == value) & allowed).select(F.col(id_col).cast("long").alias("id")).distinct()
         chosen += [(r["id"], value) for r in some.orderBy(F.xxhash64("id"), "id").limit(per_label).collect()]
     picked = F.broadcast(spark.createDataFrame(chosen, "id long, label int"))
-    # A stretch of each text is enough to learn filters from; scoring reads whole texts.
-    text = F.substring(F.col(text_col).cast("binary"), 1, 1 << 16)
+    text = _stretches(F.col(text_col).cast("binary"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).join(picked, "id").where("text is not null").collect()
     rows.sort(key=lambda r: (r["id"], r["text"]))
     return [bytes(r["text"]) for r in rows], np.array([r["label"] for r in rows], float)

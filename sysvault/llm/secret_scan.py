@@ -45,12 +45,14 @@ def _matches(text: Column, kind: str, rank: int, pattern: str, least: int = 0) -
 
 def _linked(scope: int) -> Column:
     """Whether a weak part has the parts that complete it within scope, before or after it in its text."""
-    text = Window.partitionBy("row").orderBy("start", "rank")
+    # Both ways look back over the rows so far, which takes linear time. A frame up to the end would not.
+    earlier = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
 
     def near(kinds: tuple[str, ...]) -> Column:
         ends, starts = F.when(F.col("kind").isin(*kinds), F.col("end")), F.when(F.col("kind").isin(*kinds), F.col("start"))
-        before = F.last(ends, ignorenulls=True).over(text.rowsBetween(Window.unboundedPreceding, -1))
-        after = F.first(starts, ignorenulls=True).over(text.rowsBetween(1, Window.unboundedFollowing))
+        before = F.last(ends, ignorenulls=True).over(earlier)
+        after = F.last(starts, ignorenulls=True).over(later)
         return F.coalesce(F.col("start") - before <= scope, F.lit(False)) | F.coalesce(after - F.col("end") <= scope, F.lit(False))
 
     identifier, secret = near(("access", "identifier")), near(("assign", "credential"))

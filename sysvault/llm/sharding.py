@@ -11,7 +11,7 @@ told apart by an id hash, so a source with a third of all rows splits as evenly
 as any other. The driver holds one histogram per node of a level.
 
 Defined results: a null text has no bytes and counts 1, like an empty one. Null
-metadata sorts first. Extra dimensions that are missing from the table are left out.
+metadata sorts first. A source or language counts by its place among the sorted distinct values. Extra dimensions that are missing from the table are left out.
 """
 
 from __future__ import annotations
@@ -27,9 +27,14 @@ DIGIT = 10
 VALUE_BITS, TIE_BITS = 30, 30
 
 
-def _text_value(c: Column) -> Column:
-    """The first six bytes as a number that keeps the strings' order; null is 0."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(c.cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double"), F.lit(0.0))
+def _ranks(rows: DataFrame, column: str) -> DataFrame:
+    """(column, rank) of its distinct values in sorted order, from 1; no task holds all of them."""
+    ordered = rows.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    ordered = materialize(ordered.withColumn("range", F.spark_partition_id()), "labels")
+    counts = ordered.groupBy("range").agg(F.count("*").alias("n"))  # one row per range
+    starts = counts.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("start"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(column))
+    return ordered.withColumn("place", place).join(starts, "range").select(column, (F.col("start") + F.col("place")).cast("double").alias("rank"))
 
 
 def kd_shards(
@@ -44,15 +49,19 @@ def kd_shards(
     spark = docs.sparkSession
     text = F.col(text_col).cast("binary")
     present = [c for c in labels if c in docs.columns]
+    ranked = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), *(F.col(c).cast("string").alias(f"_label{i}") for i, c in enumerate(present, 2)))
+    for i in range(2, 2 + len(present)):
+        ranked = ranked.join(_ranks(ranked, f"_label{i}").withColumnRenamed("rank", f"_rank{i}"), f"_label{i}", "left")
+    text = F.col("_text")
     rows = materialize(
-        docs.select(
-            F.col(id_col).cast("long").alias("doc_id"),
+        ranked.select(
+            F.col("_id").cast("long").alias("doc_id"),
             (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
             F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"),
-            F.coalesce(F.col(id_col).cast("double"), F.lit(0.0)).alias("v0"),
+            F.coalesce(F.col("_id").cast("double"), F.lit(0.0)).alias("v0"),
             F.log(F.coalesce(F.octet_length(text), F.lit(0)) + 1.0).alias("v1"),
-            *(_text_value(F.col(c)).alias(f"v{i}") for i, c in enumerate(present, 2)),
-            F.pmod(F.xxhash64(F.col(id_col).cast("long"), F.lit(1)), F.lit(1 << TIE_BITS)).alias("tie"),
+            *(F.coalesce(f"_rank{i}", F.lit(0.0)).alias(f"v{i}") for i in range(2, 2 + len(present))),
+            F.pmod(F.xxhash64(F.col("_id").cast("long"), F.lit(1)), F.lit(1 << TIE_BITS)).alias("tie"),
         ),
         "sizes",
     )
