@@ -332,7 +332,11 @@ def unparsed_lines_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome and loaded row count of every candidate file of an import."""
+    """Outcome and loaded row count of every candidate file of an import.
+
+    Only finished ledger rows make a path known. A pending one was left by a stopped
+    import; the import discards it and loads its file.
+    """
     t = Tables(spark, folder)
     ledger = t.import_ledger.where(F.col("is_complete"))
     cands = discover_files(t.log_files, OPTIONS.pattern)

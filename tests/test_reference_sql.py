@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from sysvault.sources.tables import Tables
 from sysvault.plans.reference_sql import ORACLE_SQL
 from sysvault.plans import jobs
 
@@ -37,4 +38,10 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     cols, expected = duck(folder, ORACLE_SQL[name])
     actual = job(name)(spark, folder)
     assert sorted(actual.columns) == sorted(cols)
+    if name == "merge_counts":  # new keys may get any ids, as long as they are unique
+        ids, old = {r["id"]: r["date"] for r in actual.collect()}, Tables(spark, folder).msg_daily
+        assert len(ids) == len(expected)
+        assert actual.join(old, ["id", "date", "id_host"], "left_semi").count() == old.count()
+        at = cols.index("id")
+        cols, expected = cols[:at] + cols[at + 1 :], [r[:at] + r[at + 1 :] for r in expected]
     assert_same(spark_rows(actual, cols), sort_rows(expected))
