@@ -25,6 +25,7 @@ from ..operators.clean import coerce_ids, exclude_sources, rejected_files, to_ut
 from ..operators.clustering import template_clusters
 from ..operators.counts import count_by_app, count_without_app, new_messages
 from ..operators.dimensions import check_references, encode_messages, message_view, stats_view, upsert_dimensions
+from ..operators.incidents import hosts_failing_together, logins_after_failures
 from ..operators.ledger import recent_imports, select_pending
 from ..operators.parse import decode_priority, parse_messages, parse_rfc3164, parse_rfc5424
 from ..operators.reports import (
@@ -416,6 +417,18 @@ def silent_hosts_job(spark: SparkSession, folder: str) -> DataFrame:
     return silent_hosts(t.msg_fact, t.dim("host"), SILENT_GAP_DAYS)
 
 
+def logins_after_failures_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful SSH logins that followed several failed passwords of the same user."""
+    t = Tables(spark, folder)
+    return logins_after_failures(t.msg_fact, t.dim("host"))
+
+
+def hosts_failing_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of hosts that log errors at the same time."""
+    t = Tables(spark, folder)
+    return hosts_failing_together(t.msg_fact, t.dim("host"), t.dim("severity"))
+
+
 def top_apps_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return top_apps_per_day(t.msg_daily, t.dim("app"), TOP_K)

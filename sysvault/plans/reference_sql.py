@@ -230,6 +230,38 @@ FROM gone WHERE lower(host) IN ('nas01', 'cron') OR lower(app) IN ('nas01', 'cro
 GROUP BY host, app
 """
 
+LOGINS_AFTER_FAILURES = r"""
+WITH failed AS (
+    SELECT created_on, regexp_extract(msg, 'Failed password for (?:invalid user )?([^ ]+) from [^ ]+ port ', 1) AS "user",
+           CASE WHEN starts_with(msg, 'message') THEN CAST(regexp_extract(msg, '([0-9]+) times', 1) AS BIGINT) ELSE 1 END AS n
+    FROM msg_fact
+    WHERE regexp_matches(msg, '^(message repeated [0-9]+ times: \[ )?Failed password for (invalid user )?[^ ]+ from [^ ]+ port ')
+), login AS (
+    SELECT id, created_on, id_host, regexp_extract(msg, 'for ([^ ]+) from', 1) AS "user",
+           regexp_extract(msg, 'from ([^ ]+) port ', 1) AS address
+    FROM msg_fact WHERE regexp_matches(msg, '^Accepted [^ ]+ for [^ ]+ from [^ ]+ port ')
+)
+SELECT l.id, l.created_on, h.name AS host, l."user", l.address, CAST(SUM(f.n) AS BIGINT) AS failures, MAX(f.created_on) AS last_failure
+FROM login l JOIN failed f ON f."user" = l."user" AND f.n > 0
+     AND f.created_on >= l.created_on - INTERVAL 24 HOUR AND f.created_on < l.created_on
+LEFT JOIN dim_host h ON h.id = l.id_host
+GROUP BY ALL HAVING SUM(f.n) >= 3
+"""
+
+HOSTS_FAILING_TOGETHER = """
+WITH every AS (SELECT DISTINCT time_bucket(INTERVAL 10 MINUTE, created_on) AS slot FROM msg_fact),
+slots AS (
+    SELECT DISTINCT time_bucket(INTERVAL 10 MINUTE, f.created_on) AS slot, f.id_host, h.name
+    FROM msg_fact f JOIN dim_severity s ON s.id = f.id_severity JOIN dim_host h ON h.id = f.id_host
+    WHERE s.name IN ('emerg', 'alert', 'crit', 'err')
+), own AS (SELECT id_host, COUNT(*) AS n FROM slots GROUP BY id_host)
+SELECT a.id_host AS id_a, b.id_host AS id_b, a.name AS host_a, b.name AS host_b, COUNT(*) AS together,
+       x.n AS slots_a, y.n AS slots_b, COUNT(*) * (SELECT COUNT(*) FROM every) / (x.n * y.n) AS lift
+FROM slots a JOIN slots b ON a.slot = b.slot AND a.id_host < b.id_host
+JOIN own x ON x.id_host = a.id_host JOIN own y ON y.id_host = b.id_host
+GROUP BY a.id_host, b.id_host, a.name, b.name, x.n, y.n
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "message_view": MESSAGE_VIEW,
     "stats_view": STATS_VIEW,
@@ -251,6 +283,8 @@ ORACLE_SQL: dict[str, str] = {
     "count_by_app": COUNT_BY_APP,
     "count_without_app": COUNT_WITHOUT_APP,
     "merge_counts": MERGE_COUNTS,
+    "logins_after_failures": LOGINS_AFTER_FAILURES,
+    "hosts_failing_together": HOSTS_FAILING_TOGETHER,
     "reconcile_counts": RECONCILE_COUNTS,
     "recent_imports": RECENT_IMPORTS,
     "discover_files": DISCOVER_FILES,

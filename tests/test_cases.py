@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sysvault.operators.incidents import logins_after_failures
 from sysvault.config import ImportOptions
 from sysvault.operators.parse import parse_messages
 from sysvault.operators.year_repair import repair_year
@@ -118,3 +119,21 @@ def test_many_month_changes_in_one_file(spark):
     )
     got = {(r.rule, str(r.local_ts)): r["count"] for r in repair_year(rows).groupBy("rule", "local_ts").count().collect()}
     assert got == {("unchanged", stamps[0]): 32_500, ("behind", "2025-01-01 00:00:01"): 32_500}
+
+
+def test_logins_after_failures(spark):
+    """Log lines made up for this test: the window of 24 hours, repeated messages, other users."""
+    at = dt.datetime(2024, 5, 2, 10)
+    fail, login = "Failed password for {} from 10.0.0.9 port 22 ssh2", "Accepted password for {} from 10.0.0.8 port 22 ssh2"
+    hours = dt.timedelta(hours=1)
+    rows = [
+        (1, at - 24 * hours, fail.format("invalid user ann")), (2, at - hours, "message repeated 2 times: [ " + fail.format("ann") + "]"),
+        (3, at, login.format("ann")), (4, at, fail.format("ann")), (5, at + hours, login.format("ann")),
+        (6, at - 25 * hours, fail.format("bob")), (7, at - hours, "message repeated 2 times: [ " + fail.format("bob") + "]"),
+        (8, at - hours, "message repeated 0 times: [ " + fail.format("bob") + "]"), (9, at, login.format("bob")),
+    ]
+    facts = spark.createDataFrame([(*r, 1) for r in rows], "id long, created_on timestamp_ntz, msg string, id_host int")
+    found = logins_after_failures(facts, spark.createDataFrame([(1, "gate")], "id int, name string")).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (3, at, "gate", "ann", "10.0.0.8", 3, at - hours), (5, at + hours, "gate", "ann", "10.0.0.8", 3, at),
+    ]
