@@ -20,8 +20,11 @@ last KEEP commits; `upkeep.unlisted_folders` names the others for the storage's
 from __future__ import annotations
 
 import datetime as dt
+import io
 from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +49,7 @@ SCHEMAS = {
 }
 BY_DAY = {"facts", "counts"}
 COMMIT_SCHEMA = "name string, day date, batch int, max_fact_id bigint, clean boolean"
+COMMIT_TYPES = [pa.string(), pa.date32(), pa.int32(), pa.int64(), pa.bool_()]
 KEEP = 2  # commits whose folders a run leaves in place, so that queries under way end in peace
 PIECES = 32  # folders of a table without days, from which on they are merged into one
 
@@ -113,7 +117,7 @@ class Warehouse:
     def committed(self) -> int | None:
         """The newest batch that committed: batches that stopped before have an empty commit folder."""
         for b in reversed(self.batches()):
-            if b in self._read or any(n.endswith(".parquet") for n in storage.children(self.spark, f"{self.root}/commits/commit={b}")):
+            if b in self._read or any(n == "current.parquet" for n in storage.children(self.spark, f"{self.root}/commits/commit={b}")):
                 return b
         return None
 
@@ -145,8 +149,10 @@ class Warehouse:
         prev = prev or (self.snapshot() if self.committed() is not None else Snapshot(b))
         new = replace(prev, batch=b, parts={**prev.parts, **parts}, **changes)
         rows = [(name, day, x, new.max_fact_id, new.clean) for name, ps in new.parts.items() for day, x in ps]
-        table = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-        table.write.mode("append").parquet(f"{self.root}/commits/commit={b}")
+        table = pa.table([pa.array(c, t) for c, t in zip(zip(*rows), COMMIT_TYPES)], names=[c.split()[0] for c in COMMIT_SCHEMA.split(", ")])
+        data = io.BytesIO()
+        pq.write_table(table, data)
+        storage.write_small(self.spark, f"{self.root}/commits/commit={b}/current.parquet", data.getvalue())
         self._read = {b: new}
         self.history.append(new)
         self._clean_up()

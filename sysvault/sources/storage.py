@@ -32,10 +32,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_small(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file that appears under its name only once it is whole."""
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    _, hidden = _fs(spark, f"{path.rpartition('/')[0]}/_{p.getName()}")
+    out = fs.create(hidden, True)
+    try:
+        out.write(data)
+    finally:
+        out.close()
+    if not fs.rename(hidden, p):
+        raise RuntimeError(f"{path} could not be written")
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:
