@@ -17,7 +17,10 @@ coordinates, so:
    Confirmed pairs give components. Lists that lie within one component need no
    more pairs; in the others, only pairs between components are still compared.
    So a group of copies costs a star, not all of its pairs.
-4. Every pair is confirmed on the full shingle sets before it counts as a link.
+4. A list may stay open and crowded, as when many pages share a template but little
+   else. Its members are compared only if they share one of their rarest shingles,
+   which every linked pair does. Templates are common, so they bring no pairs.
+5. Every pair is confirmed on the full shingle sets before it counts as a link.
 
 MATCHES is set so low that a pair at a similarity of exactly 0.75 is missed with
 a probability of about 1 in 100,000, and closer pairs far less often.
@@ -48,6 +51,8 @@ PREFIX = COORDINATES - MATCHES + 1
 PLANES = 8
 SKETCH = 16
 BROADCAST_IDS = 2_000_000
+CROWD = 128  # members from which an open list is compared by rare shingles
+PAIRS_PER_TASK = 256  # pairs of one central text that a task confirms
 _rng = np.random.default_rng(7)
 _TIMES = _rng.integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _PLUS = _rng.integers(0, 2**63, COORDINATES, dtype=np.uint64)
@@ -88,7 +93,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), sets], ["id", "parts", "shingles"])
 
 
 def bit_planes(signatures: np.ndarray) -> np.ndarray:
@@ -129,23 +134,72 @@ def _near(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _shingles_of(rows: DataFrame, ids: DataFrame, few: bool) -> DataFrame:
+    """(id, part, shingles) for ids (doc_id, parts), each once for every part from 0; few: ids may be broadcast."""
+    chosen = rows.join(F.broadcast(ids) if few else ids, "doc_id").select("doc_id", "text", "parts")
+    sets = chosen.mapInArrow(_sets, "id long, parts long, shingles array<long>")
+    return sets.select("id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "shingles").dropDuplicates(["id", "part"])
+
+
 def _confirmed(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity; sets are made for the documents in pairs only."""
+    """The pairs (a, b) whose full shingle sets reach the similarity.
+
+    Sets are made for the documents in pairs only. The central text of a large group
+    is in very many pairs; these are dealt over several tasks, each with a copy of its set.
+    """
     pairs = materialize(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if pairs.count() <= BROADCAST_IDS // 2:
-        ids = F.broadcast(ids)
-    sets = rows.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>").dropDuplicates(["id"])
-    left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    few = pairs.count() <= BROADCAST_IDS // 2
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).alias("parts"))
+    busy = ids.where("parts > 1")
+    dealt = pairs
+    for end, other in ("ab", "ba"):
+        parts = busy.select(F.col("doc_id").alias(end), "parts")
+        dealt = dealt.join(F.broadcast(parts) if few else parts, end, "left").withColumn(
+            f"part_{end}", F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1).cast("long")))
+        ).drop("parts")
+    sets = _shingles_of(rows, ids, few)
+    left, right = (sets.select(F.col("id").alias(x), F.col("part").alias(f"part_{x}"), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (
-        pairs.join(right, "b")
-        .join(left, "a")
+        dealt.join(right, ["b", "part_b"])
+        .join(left, ["a", "part_a"])
         .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
         .select("a", "b")
     )
 
 
+def _sharing_rare(members: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members (id, component, n, packed) from different components that may be similar.
+
+    With shingles ordered from rare to common, sets of the given similarity share
+    one among the first of each: those beyond what the overlap must hold. The
+    shorter set's part is smaller, as the overlap is a larger share of it.
+    """
+    members = materialize(members, "crowd")
+    few = members.count() <= BROADCAST_IDS
+    sets = _shingles_of(rows, members.select(F.col("id").alias("doc_id"), F.lit(1).cast("long").alias("parts")), few)
+    held = materialize(sets.select("id", F.explode("shingles").alias("shingle")), "crowd-shingles")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("id")
+    # Shingles that no other member has come first and bring no pairs, so only their number counts.
+    place = F.row_number().over(own.orderBy("holders", "shingle")) - F.count("*").over(own)
+    ranked = held.join(shared, "shingle").select("id", "shingle", place.alias("place")).join(members, "id")
+    beyond = lambda part, whole: F.col("place") <= 1 - F.ceil(F.col("n") * part / whole)
+    posted = materialize(ranked.where(beyond(percent, 100)), "rare")
+    mixed = posted.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("shingle")
+    posted = posted.join(mixed, "shingle")
+    a, b = (
+        side.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "packed")))
+        for x, side in (("a", posted.where(beyond(2 * percent, 100 + percent))), ("b", posted))
+    )
+    return (
+        a.join(b, "shingle")
+        .where((F.struct("n_a", "id_a") < F.struct("n_b", "id_b")) & (F.col("component_a") != F.col("component_b")) & _near("a", "b", percent))
+        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """One row per row of docs: doc_id, n_shingles, component_id (smallest id reachable over links), kept.
 
@@ -185,8 +239,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Lists that still touch several components: compare across components only.
     labelled = posted.join(grouped, "id", "left").select("list", "id", F.coalesce("component", "id").alias("component"))
-    open_lists = labelled.groupBy("list").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("list")
-    left = materialize(labelled.join(open_lists, "list").join(slim, "id"), "open")
+    open_lists = labelled.groupBy("list").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")).where("x <> y")
+    still = materialize(labelled.join(open_lists.select("list", "members"), "list").join(slim, "id"), "open")
+    left = still.where(F.col("members") < CROWD)
     # Similar sets have similar sizes, so they lie in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log("n") / math.log(100 / percent)).cast("int") if percent < 100 else F.col("n")
     a, b = (
@@ -199,7 +254,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         & (F.col("component_a") != F.col("component_b"))
         & _near("a", "b", percent)
     )
-    more = _confirmed(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), rows, percent)
+    crowd = still.where(F.col("members") >= CROWD).select("id", "component", "n", "packed").dropDuplicates(["id"])
+    candidates = across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).union(_sharing_rare(crowd, rows, percent))
+    more = _confirmed(candidates.distinct(), rows, percent)
     grouped = connected_components(grouped.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     named = classes.select("digest", "id").join(grouped, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
