@@ -51,7 +51,7 @@ PREFIX = COORDINATES - MATCHES + 1
 PLANES = 8
 SKETCH = 16
 BROADCAST_IDS = 2_000_000
-CROWD = 128  # members from which an open list is compared by rare shingles
+CROWD = 128  # members outside its main component from which an open list is compared by rare shingles
 PAIRS_PER_TASK = 256  # pairs of one central text that a task confirms
 _rng = np.random.default_rng(7)
 _TIMES = _rng.integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
@@ -239,23 +239,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Lists that still touch several components: compare across components only.
     labelled = posted.join(grouped, "id", "left").select("list", "id", F.coalesce("component", "id").alias("component"))
-    open_lists = labelled.groupBy("list").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")).where("x <> y")
-    still = materialize(labelled.join(open_lists.select("list", "members"), "list").join(slim, "id"), "open")
-    left = still.where(F.col("members") < CROWD)
+    # Members outside a list's main component are compared with all others, so its own members never meet.
+    members = labelled.groupBy("list", "component").agg(F.count("*").alias("members"))
+    main = F.max(F.struct("members", "component"))["component"]
+    open_lists = members.groupBy("list").agg(main.alias("main"), (F.sum("members") - F.max("members")).alias("others")).where("others > 0")
+    still = materialize(labelled.join(open_lists, "list").join(slim, "id").withColumn("inside", F.col("component") == F.col("main")), "open")
+    left = still.where(F.col("others") < CROWD)
     # Similar sets have similar sizes, so they lie in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log("n") / math.log(100 / percent)).cast("int") if percent < 100 else F.col("n")
     a, b = (
-        left.select("list", band.alias("band") if x == "a" else F.explode(F.array(band - 1, band, band + 1)).alias("band"),
-                    *(F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "packed")))
-        for x in "ab"
+        side.select("list", band.alias("band") if x == "a" else F.explode(F.array(band - 1, band, band + 1)).alias("band"),
+                    *(F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "packed", "inside")))
+        for x, side in (("a", left.where("not inside")), ("b", left))
     )
     across = a.join(b, ["list", "band"]).where(
-        (F.col("id_a") < F.col("id_b"))
+        (F.col("inside_b") | (F.col("id_a") < F.col("id_b")))
         & (F.col("component_a") != F.col("component_b"))
         & _near("a", "b", percent)
     )
-    crowd = still.where(F.col("members") >= CROWD).select("id", "component", "n", "packed").dropDuplicates(["id"])
-    candidates = across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).union(_sharing_rare(crowd, rows, percent))
+    crowd = still.where(F.col("others") >= CROWD).select("id", "component", "n", "packed").dropDuplicates(["id"])
+    candidates = across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).union(_sharing_rare(crowd, rows, percent))
     more = _confirmed(candidates.distinct(), rows, percent)
     grouped = connected_components(grouped.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
