@@ -23,6 +23,11 @@ RFC5424_HEADER = (
     r"(-|(?:\[(?:[^\]\\]|\\.)*+\])++)(?: |\z)"
 )
 
+# Structured data: the text within an element's brackets, one ` NAME="VALUE"` of it, and the form of a sound element.
+SD_ELEMENT = r"(?s)\[((?:[^\]\\]|\\.)*+)\]"
+SD_PARAM = r'(?s) [^ ="]++="(?:[^"\\]|\\.)*+"'
+SD_FORM = rf'^[^ ="]++(?:{SD_PARAM})*+\z'
+
 # RFC 3164: <PRI>Mmm d hh:mm:ss HOST TAG[PID]: MSG (the [PID] part optional).
 # No field before MSG may hold U+0000, which separates the groups below.
 RFC3164_LINE = (
@@ -117,6 +122,27 @@ def parse_rfc5424(lines: DataFrame) -> DataFrame:
     return _project(m, _fields(2025)["a"])
 
 
+def structured_data_values(lines: DataFrame) -> DataFrame:
+    """The structured data of RFC 5424 lines, one row per parameter of an element.
+
+    element and param are 1-based positions. An element without parameters gives one row with
+    param 0; one that breaks the form `[ID NAME="VALUE" ...]` gives none but keeps its position.
+    A backslash before `"`, `\\` or `]` is dropped from the value, any other stays.
+    """
+    m = _matched(_cleaned(lines)).where(F.col("is_a") & (F.col("sd") != "-"))
+    found = m.select("file_path", "line_no", F.posexplode(F.regexp_extract_all("sd", F.lit(SD_ELEMENT))).alias("_e", "_element"))
+    found = found.where(F.col("_element").rlike(SD_FORM))
+    params = F.regexp_extract_all("_element", F.lit(SD_PARAM), F.lit(0))
+    each = found.select("*", F.posexplode_outer(params).alias("_p", "_param"))
+    name = F.substring_index("_param", "=", 1)
+    value = F.substring(F.col("_param"), F.length(name) + 3, F.length("_param") - F.length(name) - 3)
+    return each.select(
+        "file_path", "line_no", (F.col("_e") + 1).alias("element"), F.coalesce(F.col("_p") + 1, F.lit(0)).alias("param"),
+        F.substring_index("_element", " ", 1).alias("sd_id"), F.ltrim(name).alias("name"),
+        F.regexp_replace(value, r'\\(["\\\]])', "$1").alias("value"),
+    )
+
+
 def parse_rfc3164(lines: DataFrame, default_year: int = 2025) -> DataFrame:
     """Header fields and message of year-less RFC 3164 lines.
 

@@ -27,7 +27,7 @@ from ..operators.counts import count_by_app, count_without_app, new_messages
 from ..operators.dimensions import check_references, encode_messages, message_view, stats_view, upsert_dimensions
 from ..operators.incidents import hosts_failing_together, logins_after_failures
 from ..operators.ledger import recent_imports, select_pending
-from ..operators.parse import decode_priority, parse_messages, parse_rfc3164, parse_rfc5424
+from ..operators.parse import decode_priority, parse_messages, parse_rfc3164, parse_rfc5424, structured_data_values
 from ..operators.reports import (
     duplicate_files, future_dated, import_report, late_rows, ledger_reconcile, reconcile_counts,
     unparsed_lines, year_repair_audit,
@@ -39,7 +39,7 @@ from ..plans.sequential import import_by_day
 from ..plans.staging import batch_rows, repaired_rows, staged_rows, timed_rows
 from ..plans.upkeep import (
     add_names, add_pending_counts, clear_incomplete, complete_files, expire_days, purge_sources, register_new_files,
-    reload_files,
+    reload_files, remove_double_loads,
 )
 from ..plans.warehouse import Warehouse
 from ..session import fresh_dir, materialize, spread
@@ -129,6 +129,11 @@ def parse_rfc5424_job(spark: SparkSession, folder: str) -> DataFrame:
     return parse_rfc5424(spread(Tables(spark, folder).log_lines))
 
 
+def structured_data_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Structured data of every RFC 5424 line, one value per row."""
+    return structured_data_values(spread(Tables(spark, folder).log_lines))
+
+
 def parse_rfc3164_job(spark: SparkSession, folder: str) -> DataFrame:
     """RFC 3164 header fields of every line that is RFC 3164 (year from the file name)."""
     return parse_rfc3164(spread(Tables(spark, folder).log_lines), OPTIONS.default_year)
@@ -597,6 +602,11 @@ def purge_excluded_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     return purge_sources(_store(spark, Tables(spark, folder)), OPTIONS.exclude)
 
 
+def repair_double_loads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove what one batch loaded more than once from a store seeded with the tables; the messages removed."""
+    return remove_double_loads(_store(spark, Tables(spark, folder)))
+
+
 def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact rows into a new day-partitioned folder and read them back."""
     path = fresh_dir(spark, "facts")

@@ -262,6 +262,22 @@ JOIN own x ON x.id_host = a.id_host JOIN own y ON y.id_host = b.id_host
 GROUP BY a.id_host, b.id_host, a.name, b.name, x.n, y.n
 """
 
+REPAIR_DOUBLE_LOADS = """
+WITH counted AS (
+    SELECT f.id, f.id_file, f.day, row_number() OVER same AS place, dense_rank() OVER (PARTITION BY f.id_file ORDER BY f.created_on,
+           f.id_facility, f.id_severity, f.id_host, f.id_payload_type, f.id_app, f.pid, f.msg_id, f.msg, f.day) AS content,
+           COUNT(*) OVER (same ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS k
+    FROM msg_fact f JOIN import_ledger l ON l.id = f.id_file AND l.is_complete
+    WINDOW same AS (PARTITION BY f.id_file, f.created_on, f.id_facility, f.id_severity, f.id_host, f.id_payload_type,
+                    f.id_app, f.pid, f.msg_id, f.msg, f.day ORDER BY f.id)
+), files AS (
+    SELECT id_file, list_reduce(list(DISTINCT k), lambda a, b: gcd(a, b)) AS loads FROM counted
+    GROUP BY id_file HAVING MAX(content) > 1
+)
+SELECT c.id, c.id_file, c.day, CAST(f.loads AS BIGINT) AS loads FROM counted c JOIN files f ON f.id_file = c.id_file
+WHERE c.place > c.k / f.loads
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "message_view": MESSAGE_VIEW,
     "stats_view": STATS_VIEW,
@@ -294,4 +310,5 @@ ORACLE_SQL: dict[str, str] = {
     "mark_complete": MARK_COMPLETE,
     "ledger_reconcile": LEDGER_RECONCILE,
     "purge_excluded_sources": PURGED_SOURCES,
+    "repair_double_loads": REPAIR_DOUBLE_LOADS,
 }

@@ -1,10 +1,19 @@
 """Single import steps on a stored warehouse: each test reads the store back."""
 
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from sysvault.operators.counts import daily_delta
+from sysvault.operators.double_loads import common_divisor, surplus_rows
+
 from sysvault.plans.jobs import NOW, OPTIONS
-from sysvault.plans.upkeep import add_names, add_pending_counts, clear_incomplete, complete_files, purge_sources, register_new_files, reload_files
+from sysvault.plans.upkeep import (
+    add_names, add_pending_counts, clear_incomplete, complete_files, purge_sources, register_new_files, reload_files,
+    remove_double_loads,
+)
 from sysvault.plans.warehouse import Warehouse
 from sysvault.session import fresh_dir
 from sysvault.sources.tables import Tables
@@ -78,3 +87,45 @@ def test_reload_replaces_only_its_files(store):
     expected = t.msg_fact.where(F.col("id_file").isin(list(stay)) & F.col("day").isin(list(days))).groupBy("id_file").count()
     assert kept == {r["id_file"]: r["count"] for r in expected.collect()}
     assert wh.facts().where("line_no is not null").count() == sum(r["added"] for r in out.values()) > 0
+
+
+def test_common_divisor(spark):
+    fibonacci = [2971215073, 4807526976]  # neighbours need the most steps of Euclid's algorithm
+    cases = [[6], [4, 6], [12, 18, 30], [1, 9], [7, 7], [1 << 40, 3 << 39], fibonacci]
+    rows = spark.createDataFrame([(c,) for c in cases], "ks array<bigint>").select("ks", common_divisor(F.col("ks")).alias("d"))
+    assert [r["d"] for r in rows.collect()] == [math.gcd(*c) for c in cases]
+
+
+def test_double_loads_keep_lines_that_repeat(spark):
+    """File 1: loaded three times, one of its lines written twice. 2: one line only. 3: loaded once. 4: twice, with nulls."""
+    lines = {1: ["a", "a", "b"] * 3, 2: ["a"] * 4, 3: ["a", "a", "b"], 4: [None, "c"] * 2}
+    rows = [(f, m) for f, ms in lines.items() for m in ms]
+    facts = spark.createDataFrame([(i, f, m) for i, (f, m) in enumerate(rows)], "id bigint, id_file bigint, msg string")
+    facts = facts.selectExpr("*", "timestamp_ntz'2024-11-05 10:00' created_on", "date'2024-11-05' day", "1 id_host", "cast(null as int) id_app")
+    gone = surplus_rows(facts).collect()
+    assert {(r["id_file"], r["loads"]) for r in gone} == {(1, 3), (4, 2)}
+    left = Counter(x for i, x in enumerate(rows) if i not in {r["id"] for r in gone})
+    assert left == Counter({(1, "a"): 2, (1, "b"): 1, (2, "a"): 4, (3, "a"): 2, (3, "b"): 1, (4, None): 1, (4, "c"): 1})
+    assert {r["id"] for r in gone if r["id_file"] == 1} == {3, 4, 5, 6, 7, 8}
+    assert surplus_rows(facts.limit(0)).count() == 0
+
+
+def test_double_loads_leave_the_store(spark, small):
+    """Every message of one finished file is stored and counted a second time, then repaired."""
+    t = Tables(spark, small)
+    done = t.import_ledger.where("is_complete").select(F.col("id").alias("id_file"))
+    sizes = t.msg_fact.join(done, "id_file", "left_semi").groupBy("id_file").agg(F.count("*").alias("n"), F.countDistinct("msg").alias("m"))
+    twice = sizes.where("n = m and n > 1").orderBy(F.desc("n")).first()
+    again = t.msg_fact.where(F.col("id_file") == twice["id_file"]).withColumn("id", F.col("id") + 10**9)
+    facts = t.msg_fact.unionByName(again)
+    counts = daily_delta(facts).withColumn("id", F.xxhash64("date", "id_host", F.coalesce("id_app", F.lit(-1))))
+    wh = Warehouse.create(spark, fresh_dir(spark, "test-store"), t.import_ledger, facts, counts, t.dims())
+    gone = remove_double_loads(wh)
+    assert gone.where(F.col("id_file") == twice["id_file"]).count() == gone.where("id >= 1000000000").count() == twice["n"]
+    left = {r["id"] for r in wh.facts().select("id").collect()}
+    assert left == {r["id"] for r in t.msg_fact.select("id").collect()} - {r["id"] for r in gone.select("id").collect()}
+    key = ["date", "id_host", "id_app", "msg_count"]
+    counted = wh.table("counts").where("msg_count > 0").select(*key)
+    assert sorted(counted.collect(), key=str) == sorted(daily_delta(wh.facts()).select(*key).collect(), key=str)
+    assert wh.table("ledger").count() == t.import_ledger.count()
+    assert remove_double_loads(wh).count() == 0
