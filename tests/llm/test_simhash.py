@@ -71,3 +71,10 @@ def test_close_fingerprints_share_a_variant():
 
 def test_simhash_of_text_without_words():
     assert simhash(b"") == simhash(b" \t\n") == 0
+
+
+def test_no_table_of_fingerprints_is_gathered_on_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five {i % 7}") for i in range(40)], "doc_id long, text string")
+    found = simhash_groups(docs)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
