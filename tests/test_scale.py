@@ -6,6 +6,7 @@ import re
 
 from sysvault.config import ImportOptions
 from sysvault.plans.staging import timed_rows
+from sysvault.sources.files import fingerprint_files
 
 OPTIONS = ImportOptions(exclude={"NAS01", "cron"})
 
@@ -26,3 +27,14 @@ def made_lines(spark):
 def test_the_jvm_compiles_the_code_that_parses_lines(spark):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", explained(timed_rows(made_lines(spark), OPTIONS), "codegen"))]
     assert sizes and max(sizes) < 8000  # the JVM interprets larger methods
+
+
+def test_fingerprints_leave_the_lines_where_they_are(spark):
+    files = spark.createDataFrame([("/logs/syslog_2025_01_02", 1000)], "file_path string, size_bytes bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = explained(fingerprint_files(files, made_lines(spark)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 1  # of the hashes with the list of files
