@@ -5,7 +5,7 @@ import io
 import re
 
 from sysvault.config import ImportOptions
-from sysvault.plans.staging import timed_rows
+from sysvault.plans.staging import repaired_rows, timed_rows
 from sysvault.sources.files import fingerprint_files
 
 OPTIONS = ImportOptions(exclude={"NAS01", "cron"})
@@ -38,3 +38,8 @@ def test_fingerprints_leave_the_lines_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("SortMergeJoin") == 1  # of the hashes with the list of files
+
+
+def test_year_repair_and_validation_share_one_shuffle(spark):
+    plan = explained(repaired_rows(made_lines(spark), OPTIONS))
+    assert plan.count("Exchange hashpartitioning(file_path") == 1
