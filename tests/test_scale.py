@@ -29,6 +29,17 @@ def test_the_jvm_compiles_the_code_that_parses_lines(spark):
     assert sizes and max(sizes) < 8000  # the JVM interprets larger methods
 
 
+def test_the_jvm_compiles_the_code_that_checks_parsed_lines(spark):
+    lines = made_lines(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show no code before they run
+    try:
+        plan = explained(repaired_rows(lines, OPTIONS, lines.select("file_path").distinct()), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_fingerprints_leave_the_lines_where_they_are(spark):
     files = spark.createDataFrame([("/logs/syslog_2025_01_02", 1000)], "file_path string, size_bytes bigint")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
