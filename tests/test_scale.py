@@ -4,8 +4,14 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from sysvault.config import ImportOptions
+from sysvault.plans import choose
+from sysvault.plans.importer import import_and_archive
 from sysvault.plans.staging import repaired_rows, timed_rows
+from sysvault.plans.warehouse import Warehouse
+from sysvault.session import fresh_dir
 from sysvault.sources.files import fingerprint_files
 
 OPTIONS = ImportOptions(exclude={"NAS01", "cron"})
@@ -54,3 +60,15 @@ def test_fingerprints_leave_the_lines_where_they_are(spark):
 def test_year_repair_and_validation_share_one_shuffle(spark):
     plan = explained(repaired_rows(made_lines(spark), OPTIONS))
     assert plan.count("Exchange hashpartitioning(file_path") == 1
+
+
+def test_archiving_after_an_import_hashes_each_file_once(spark, monkeypatch):
+    def again(*_):
+        raise AssertionError("the import hashes the files a second time")
+
+    monkeypatch.setattr(choose, "fingerprint_files", again)
+    lines = made_lines(spark)
+    listing = lines.groupBy("file_path").agg(F.sum(F.length("line") + 1).alias("size_bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
+    wh = Warehouse.empty(spark, fresh_dir(spark, "store"))
+    found = import_and_archive(wh, listing, lines, OPTIONS, fresh_dir(spark, "archives")).collect()
+    assert sorted(tuple(r) for r in found) == [(f"/logs/syslog_2025_01_0{i}", 10, True) for i in (1, 2)]
