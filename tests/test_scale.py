@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from sysvault.config import ImportOptions
 from sysvault.plans import choose
 from sysvault.plans.importer import import_and_archive
-from sysvault.plans.staging import repaired_rows, timed_rows
+from sysvault.plans.staging import repaired_rows, staged_rows, timed_rows
 from sysvault.plans.warehouse import Warehouse
 from sysvault.session import fresh_dir
 from sysvault.sources.files import fingerprint_files
+from sysvault.streaming.ingest import _batch_lines
 
 OPTIONS = ImportOptions(exclude={"NAS01", "cron"})
 
@@ -62,6 +63,13 @@ def test_year_repair_and_validation_share_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning(file_path") == 1
 
 
+def test_streamed_lines_are_dealt_by_file_once(spark):
+    batch = made_lines(spark).select(F.concat(F.lit("/mnt"), "file_path").alias("file_path"), F.lit(0).alias("block_start"), "line")
+    lines = _batch_lines(batch, OPTIONS, lambda path: F.substring(path, 5, 1000))
+    assert explained(staged_rows(lines, OPTIONS)).count("Exchange hashpartitioning(file_path") == 1
+    assert sorted({r["file_path"] for r in lines.collect()}) == ["/logs/syslog_2025_01_01", "/logs/syslog_2025_01_02"]
+
+
 def test_archiving_after_an_import_hashes_each_file_once(spark, monkeypatch):
     def again(*_):
         raise AssertionError("the import hashes the files a second time")
