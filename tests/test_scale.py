@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from sysvault.config import ImportOptions
+from sysvault.operators.parse import parse_messages
 from sysvault.plans import choose
 from sysvault.plans.importer import import_and_archive
 from sysvault.plans.staging import repaired_rows, staged_rows, timed_rows
@@ -80,3 +81,8 @@ def test_archiving_after_an_import_hashes_each_file_once(spark, monkeypatch):
     wh = Warehouse.empty(spark, fresh_dir(spark, "store"))
     found = import_and_archive(wh, listing, lines, OPTIONS, fresh_dir(spark, "archives")).collect()
     assert sorted(tuple(r) for r in found) == [(f"/logs/syslog_2025_01_0{i}", 10, True) for i in (1, 2)]
+
+
+def test_each_line_is_matched_once_per_format(spark):
+    plan = explained(parse_messages(made_lines(spark)))
+    assert plan.count("Jan|Feb|Mar") == 1
