@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sysvault.config import ImportOptions
 from sysvault.operators.parse import parse_messages
-from sysvault.plans import choose
-from sysvault.plans.importer import import_and_archive
+from sysvault.plans import choose, importer
+from sysvault.plans.importer import import_and_archive, import_batch
 from sysvault.plans.staging import repaired_rows, staged_rows, timed_rows
 from sysvault.plans.warehouse import Warehouse
 from sysvault.session import fresh_dir
@@ -83,6 +83,19 @@ def test_archiving_after_an_import_hashes_each_file_once(spark, monkeypatch):
     assert sorted(tuple(r) for r in found) == [(f"/logs/syslog_2025_01_0{i}", 10, True) for i in (1, 2)]
 
 
+def test_new_names_are_looked_up_among_distinct_ones(spark, monkeypatch):
+    looked_up, unseen = [], importer.unseen_names
+    monkeypatch.setattr(importer, "unseen_names", lambda dim, rows, d: looked_up.append(rows.count()) or unseen(dim, rows, d))
+    lines = made_lines(spark)
+    listing = lines.groupBy("file_path").agg(F.sum(F.length("line") + 1).alias("size_bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
+    wh = Warehouse.empty(spark, fresh_dir(spark, "store"))
+    import_batch(wh, listing, lines, OPTIONS)
+    assert looked_up == [1] * 5  # 20 messages of one host and app
+    assert {d: [r["name"] for r in t.collect()] for d, t in wh.dims().items()} == {
+        "host": ["host"], "app": ["app"], "facility": ["auth"], "severity": ["crit"], "payload_type": ["rfc5424"],
+    }
+
+
 def test_each_line_is_matched_once_per_format(spark):
     plan = explained(parse_messages(made_lines(spark)))
     assert plan.count("Jan|Feb|Mar") == 1
